@@ -152,3 +152,25 @@ def grid_sorted(field_location: DataFrame) -> DataFrame:
     """All field cells ordered by grid column, then grid row."""
     return field_location.select("location_id", "field_column", "field_row", "field_name").orderBy(
         "field_column", "field_row")
+
+
+def condition_messages(tended: DataFrame) -> DataFrame:
+    """Free-text condition notes of distinct visits mapped to the five standard conditions.
+
+    `condition` is the standard condition the note names once case, blanks and punctuation are ignored ('Wilted ',
+    ' INFESTED', 'DEHYDRATED!!'), or that a common word stands for ('ok' means HEALTHY); it is null when the note is
+    missing or names none, and `recognized` says which."""
+    from croplog.functions.text import standard_condition
+
+    visits = tended.select("tended_id", "plant_id", "recorded_date", "plant_condition").distinct()
+    condition = standard_condition("plant_condition")
+    return visits.select("tended_id", "plant_id", "recorded_date", "plant_condition",
+                         condition.alias("condition"), condition.isNotNull().alias("recognized"))
+
+
+def condition_summary(tended: DataFrame) -> DataFrame:
+    """How often each raw note occurs and which standard condition it maps to: the normalisation table of a data set."""
+    from croplog.functions.text import standard_condition
+
+    return (tended.groupBy("plant_condition").agg(F.count("*").alias("visits"))
+            .withColumn("condition", standard_condition("plant_condition")))

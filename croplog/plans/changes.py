@@ -30,7 +30,7 @@ def _outcome_table(table: str) -> str:
     return f"{table}_outcomes"
 
 
-def _apply_once(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
+def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
                 progress: int | None, append_outcomes: bool) -> int:
     table = rules.table
     schema = RECORD_TABLES[table].schema
@@ -52,7 +52,7 @@ def _apply_once(spark: SparkSession, store: VersionedStore, rules: ChangeRules,
 
 def apply_changes(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame) -> DataFrame:
     """Apply one whole batch; returns its outcome rows (seq, id, status, success, message)."""
-    _apply_once(spark, store, rules, commands, progress=None, append_outcomes=False)
+    apply_batch(spark, store, rules, commands, progress=None, append_outcomes=False)
     return store.read(_outcome_table(rules.table), OUTCOME)
 
 
@@ -76,7 +76,7 @@ def apply_in_ranges(spark: SparkSession, store: VersionedStore, rules: ChangeRul
         if max_ranges is not None and ran >= max_ranges:
             return False
         batch = ranges.where(F.col("range_id") == range_id).drop("range_id")
-        _apply_once(spark, store, rules, batch, progress=range_id, append_outcomes=True)
+        apply_batch(spark, store, rules, batch, progress=range_id, append_outcomes=True)
         ran += 1
     return True
 
@@ -96,51 +96,51 @@ def start_store(spark: SparkSession, root: str, table: str) -> VersionedStore:
     return store
 
 
-def _weather_run(spark: SparkSession, root: str) -> VersionedStore:
+def run_weather_changes(spark: SparkSession, root: str) -> VersionedStore:
     store = start_store(spark, root, "weather")
     apply_changes(spark, store, weather_rules(), read_table(spark, root, "weather_edits"))
     return store
 
 
-def _plant_rules(spark: SparkSession, root: str) -> ChangeRules:
+def plant_change_rules(spark: SparkSession, root: str) -> ChangeRules:
     return plant_rules(read_table(spark, root, "plant_type"), read_table(spark, root, "tended"),
                        read_table(spark, root, "harvest"))
 
 
-def _plant_run(spark: SparkSession, root: str) -> VersionedStore:
+def run_plant_changes(spark: SparkSession, root: str) -> VersionedStore:
     store = start_store(spark, root, "plant")
-    apply_changes(spark, store, _plant_rules(spark, root), read_table(spark, root, "plant_edits"))
+    apply_changes(spark, store, plant_change_rules(spark, root), read_table(spark, root, "plant_edits"))
     return store
 
 
-def _type_run(spark: SparkSession, root: str) -> VersionedStore:
+def run_type_changes(spark: SparkSession, root: str) -> VersionedStore:
     store = start_store(spark, root, "plant_type")
     apply_changes(spark, store, type_rules(read_table(spark, root, "plant")), read_table(spark, root, "type_edits"))
     return store
 
 
 def apply_weather_changes(spark: SparkSession, root: str) -> DataFrame:
-    return range_outcomes(_weather_run(spark, root), "weather")
+    return range_outcomes(run_weather_changes(spark, root), "weather")
 
 
 def weather_after_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _weather_run(spark, root).read("weather", RECORD_TABLES["weather"].schema)
+    return run_weather_changes(spark, root).read("weather", RECORD_TABLES["weather"].schema)
 
 
 def apply_plant_changes(spark: SparkSession, root: str) -> DataFrame:
-    return range_outcomes(_plant_run(spark, root), "plant")
+    return range_outcomes(run_plant_changes(spark, root), "plant")
 
 
 def plant_after_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _plant_run(spark, root).read("plant", RECORD_TABLES["plant"].schema)
+    return run_plant_changes(spark, root).read("plant", RECORD_TABLES["plant"].schema)
 
 
 def apply_type_changes(spark: SparkSession, root: str) -> DataFrame:
-    return range_outcomes(_type_run(spark, root), "plant_type")
+    return range_outcomes(run_type_changes(spark, root), "plant_type")
 
 
 def type_after_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _type_run(spark, root).read("plant_type", RECORD_TABLES["plant_type"].schema)
+    return run_type_changes(spark, root).read("plant_type", RECORD_TABLES["plant_type"].schema)
 
 
 # Commands per range for the ranged weather job; any size gives the same outcomes.

@@ -131,3 +131,7 @@ def locations_by_type(spark: SparkSession, root: str, term: str | None = LOCATIO
 def locations_cross_names(spark: SparkSession, root: str, term: str | None = LOCATION_PATTERN) -> DataFrame:
     t = CropTables(spark, root)
     return lookups.locations_cross_names(t.plant, t.field_location, t.plant_type, term)
+
+
+def plant_condition_messages(spark: SparkSession, root: str) -> DataFrame:
+    return reports.condition_messages(CropTables(spark, root).tended)

@@ -28,7 +28,7 @@ def test_weather_batch_equals_sequential(spark, data_set):
     root = os.path.join(data_root(), data_set)
     want_out, want_rows = weather_sequential([tuple(r) for r in read_table(spark, root, "weather").collect()],
                                              _dicts(read_table(spark, root, "weather_edits")))
-    store = changes._weather_run(spark, root)
+    store = changes.run_weather_changes(spark, root)
     assert _outcomes(changes.range_outcomes(store, "weather")) == want_out
     got_rows = [tuple(r) for r in store.read("weather").collect()]
     assert len(got_rows) == len(set(got_rows)) and set(got_rows) == want_rows
@@ -43,7 +43,7 @@ def test_plant_batch_equals_sequential(spark, data_set):
     harvested = {r[0] for r in t("harvest").select("plant_id").collect()}
     want_out, want_rows = plant_sequential([tuple(r) for r in t("plant").collect()], _dicts(t("plant_edits")),
                                            type_ids, visited, harvested)
-    store = changes._plant_run(spark, root)
+    store = changes.run_plant_changes(spark, root)
     assert _outcomes(changes.range_outcomes(store, "plant")) == want_out
     got_rows = [tuple(r) for r in store.read("plant").collect()]
     assert len(got_rows) == len(set(got_rows)) and set(got_rows) == want_rows
@@ -55,7 +55,7 @@ def test_type_batch_equals_sequential(spark, data_set):
     t = lambda n: read_table(spark, root, n)
     used = {r[0] for r in t("plant").select("plant_type_id").collect()}
     want_out, want_rows = type_sequential([tuple(r) for r in t("plant_type").collect()], _dicts(t("type_edits")), used)
-    store = changes._type_run(spark, root)
+    store = changes.run_type_changes(spark, root)
     assert _outcomes(changes.range_outcomes(store, "plant_type")) == want_out
     got_rows = [tuple(r) for r in store.read("plant_type").collect()]
     assert len(got_rows) == len(set(got_rows)) and set(got_rows) == want_rows
