@@ -15,24 +15,22 @@ MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + "$"
 ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + "$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    # regexp_extract gives '' for an unmatched optional group; try_cast turns that into null.
-    return F.regexp_extract(text, pattern, group).try_cast("int")
-
-
 def parse_date_text(column: str | Column) -> Column:
-    """The timestamp the text names, midnight when no time is given; null for null or malformed text."""
+    """The timestamp the text names, midnight when no time is given; null for null or malformed text.
+
+    The form is checked with two anchored patterns; month-first text is then rewritten as year-month-day, so one
+    split on '-', ' ' and ':' yields year, month, day and the optional hour, minute and second for both forms."""
     raw = F.col(column) if isinstance(column, str) else column
     text = F.trim(raw)
-    us = text.rlike(MONTH_FIRST)
-    iso = text.rlike(ISO_DATE)
-    pattern_year = F.when(us, _part(text, MONTH_FIRST, 3)).when(iso, _part(text, ISO_DATE, 1))
-    month = F.when(us, _part(text, MONTH_FIRST, 1)).when(iso, _part(text, ISO_DATE, 2))
-    day = F.when(us, _part(text, MONTH_FIRST, 2)).when(iso, _part(text, ISO_DATE, 3))
-    hour = F.coalesce(F.when(us, _part(text, MONTH_FIRST, 4)).when(iso, _part(text, ISO_DATE, 4)), F.lit(0))
-    minute = F.coalesce(F.when(us, _part(text, MONTH_FIRST, 5)).when(iso, _part(text, ISO_DATE, 5)), F.lit(0))
-    second = F.coalesce(F.when(us, _part(text, MONTH_FIRST, 6)).when(iso, _part(text, ISO_DATE, 6)), F.lit(0))
+    well_formed = text.rlike(MONTH_FIRST) | text.rlike(ISO_DATE)
+    parts = F.split(F.regexp_replace(text, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "$3-$1-$2"), "[- :]")
+
+    def part(index: int, default: int | None = None) -> Column:
+        value = F.try_element_at(parts, F.lit(index)).try_cast("int")
+        return value if default is None else F.coalesce(value, F.lit(default))
+
+    hour, minute, second = part(4, 0), part(5, 0), part(6, 0)
     in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    stamp = F.call_function("try_make_timestamp_ntz", pattern_year, month, day, hour, minute,
+    stamp = F.call_function("try_make_timestamp_ntz", part(1), part(2), part(3), hour, minute,
                             second.cast("decimal(8,6)"))
-    return F.when((us | iso) & in_range, stamp)
+    return F.when(well_formed & in_range, stamp)

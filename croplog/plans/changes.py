@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplog.operators.changes import ChangeRules, outcomes, plant_rules, resolve, table_after, type_rules, \
-    weather_rules
+from croplog.operators.changes import ChangeRules, keyed_commands, outcomes, plant_rules, resolve, table_after, \
+    type_rules, weather_rules
 from croplog.operators.constraints import highest_key
 from croplog.operators.keys import rank_by
 from croplog.session import work_dir
@@ -38,8 +38,11 @@ def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules,
     mark = store.high_water_mark(table)
     if mark is None:
         mark = highest_key(start, rules.key) or 0
-    resolved_path = store.stage(f"{table}_resolved", resolve(commands, start, rules, mark))
-    resolved = spark.read.parquet(resolved_path)
+    def materialize(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.parquet(store.stage(f"{table}_{name}", df))
+
+    keyed = materialize("commands", keyed_commands(commands, rules, mark))
+    resolved = materialize("resolved", resolve(keyed, start, rules, materialize))
     added = resolved.where(F.col("status") == "added").agg(F.max("id")).first()[0]
     new_mark = max(mark, added or 0)
     result = outcomes(resolved)
@@ -144,7 +147,7 @@ def type_after_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Commands per range for the ranged weather job; any size gives the same outcomes.
-WEATHER_RANGE_SIZE = 400
+WEATHER_RANGE_SIZE = 1000
 
 
 def apply_weather_changes_in_batches(spark: SparkSession, root: str, range_size: int = WEATHER_RANGE_SIZE) -> DataFrame:

@@ -33,10 +33,21 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The latest manifest, read once and then kept current by this (the only) writer.
+        self._latest: dict[str, dict] | None = None
 
     # Reading -------------------------------------------------------------------------------------------------------
 
+    def refresh(self) -> None:
+        """Forget the remembered manifest, for example after another process published."""
+        self._latest = None
+
     def _manifest_rows(self) -> dict[str, dict]:
+        if self._latest is None:
+            self._latest = self._read_manifest()
+        return self._latest
+
+    def _read_manifest(self) -> dict[str, dict]:
         """The latest version's manifest: one small row per table."""
         try:
             manifests = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest/v*")
@@ -104,6 +115,8 @@ class VersionedStore:
         rows = [(version, name, e["paths"], e["high_water_mark"], progress) for name, e in sorted(entries.items())]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/manifest/v{version:012d}"))
+        self._latest = {name: {"version": version, "table": name, "paths": paths, "high_water_mark": mark,
+                               "progress": prog} for version, name, paths, mark, prog in rows}
         return version
 
     def stage(self, name: str, df: DataFrame) -> str:
