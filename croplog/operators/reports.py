@@ -174,3 +174,18 @@ def condition_summary(tended: DataFrame) -> DataFrame:
 
     return (tended.groupBy("plant_condition").agg(F.count("*").alias("visits"))
             .withColumn("condition", standard_condition("plant_condition")))
+
+
+def latest_conditions(tended: DataFrame, plant: DataFrame) -> DataFrame:
+    """Each known plant's condition at its most recent visit (ties on time broken by the larger visit key), as noted
+    and as a standard condition. `max_by` is aggregated partially before the shuffle, so the plant with the most
+    visits costs one row per task, not one row per visit."""
+    from croplog.functions.text import standard_condition
+
+    latest = (tended.join(plant.select("plant_id"), "plant_id", "left_semi")
+              .groupBy("plant_id")
+              .agg(F.max_by(F.struct("recorded_date", "plant_condition"),
+                            F.struct("recorded_date", "tended_id")).alias("last")))
+    return latest.select("plant_id", F.col("last.recorded_date").alias("last_visit"),
+                         F.col("last.plant_condition").alias("plant_condition"),
+                         standard_condition("last.plant_condition").alias("condition"))

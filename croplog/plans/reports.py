@@ -135,3 +135,12 @@ def locations_cross_names(spark: SparkSession, root: str, term: str | None = LOC
 
 def plant_condition_messages(spark: SparkSession, root: str) -> DataFrame:
     return reports.condition_messages(CropTables(spark, root).tended)
+
+
+def latest_condition_per_plant(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return reports.latest_conditions(t.tended, t.plant)
+
+
+def plant_condition_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.condition_summary(CropTables(spark, root).tended)
