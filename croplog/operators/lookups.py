@@ -64,11 +64,11 @@ def locations_cross_names(plant: DataFrame, field_location: DataFrame, plant_typ
                           term: str | None) -> DataFrame:
     """Every located plant paired with every distinct species name matching `term`, whatever the plant's own type.
 
-    The matching names are distinct catalogue names, a bounded set, gathered into one array that is broadcast and
-    exploded beside each located plant. No name matches: no rows.
+    The matching names are distinct catalogue names, a bounded set, gathered into one array by a scalar subquery that
+    Spark evaluates once; each located plant explodes that array. No name matches: no rows.
     """
     names = (plant_type.where(contains_pattern("plant_name", term)).where(F.col("plant_name").isNotNull())
-             .agg(F.array_sort(F.collect_set("plant_name")).alias("names")))
+             .agg(F.array_sort(F.collect_set("plant_name"))))
     located = plant_locations(plant, field_location)
-    return (located.join(F.broadcast(names), how="cross")
-            .select("plant_id", "field_name", "field_column", "field_row", F.explode("names").alias("plant_name")))
+    return located.select("plant_id", "field_name", "field_column", "field_row",
+                          F.explode(names.scalar()).alias("plant_name"))

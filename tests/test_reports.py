@@ -11,6 +11,7 @@ from croplog.plans.reference import reference_names, reference_sql
 from tests.helpers import diff, duck_rows, rows, same_multiset
 
 REPORT_JOBS = [n for n in reference_names() if hasattr(jobs, n)]
+OTHER_JOBS = [n for n in reference_names() if not hasattr(jobs, n) and n in ("load_text_dates", "write_roundtrip", "load_generated_keys")]
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS)
@@ -20,6 +21,15 @@ def test_matches_reference_sql(spark, sf01, name):
     assert same_multiset(got, want), diff(got, want)
 
 
+@pytest.mark.parametrize("name", OTHER_JOBS)
+def test_jobs_match_reference_sql(spark, sf01, name):
+    from croplog.plans import keys, publishing
+    job = getattr(publishing, name, None) or getattr(keys, name)
+    got = rows(job(spark, sf01))
+    want = duck_rows(sf01, reference_sql(name))
+    assert same_multiset(got, want), diff(got, want)
+
+
 def test_plants_sorted_order(spark, sf01):
     ids = [r.plant_id for r in jobs.plants_sorted(spark, sf01).collect()]
     assert ids == sorted(ids) and len(ids) == len(set(ids))
