@@ -46,10 +46,12 @@ def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules,
     added = resolved.where(F.col("status") == "added").agg(F.max("id")).first()[0]
     new_mark = max(mark, added or 0)
     result = outcomes(resolved)
-    store.publish(replace={table: table_after(resolved, start, rules),
+    collapse = rules.collapse_repeats and not store.is_deduplicated(table)
+    store.publish(replace={table: table_after(resolved, start, rules, collapse),
                            **({} if append_outcomes else {_outcome_table(table): result})},
                   append={_outcome_table(table): result} if append_outcomes else None,
-                  high_water={table: new_mark}, progress=progress)
+                  high_water={table: new_mark}, progress=progress,
+                  deduplicated={table} if rules.collapse_repeats else frozenset())
     return new_mark
 
 

@@ -43,7 +43,8 @@ def load_tables(spark: SparkSession, store: VersionedStore, inputs: dict[str, Da
     if listed.isEmpty():
         store.publish(replace={name: stored_form(df, RECORD_TABLES[name]) for name, df in conformed.items()},
                       adopt={side_table: [staged]},
-                      high_water={name: _keep_highest(store, name, df) for name, df in conformed.items()})
+                      high_water={name: _keep_highest(store, name, df) for name, df in conformed.items()},
+                      deduplicated=set(conformed))
     else:
         store.publish(adopt={side_table: [staged]})
     return listed

@@ -26,6 +26,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("paths", T.ArrayType(T.StringType())),
     T.StructField("high_water_mark", T.LongType()),
     T.StructField("progress", T.LongType()),
+    T.StructField("deduplicated", T.BooleanType()),
 ])
 
 
@@ -82,6 +83,11 @@ class VersionedStore:
         entry = self._manifest_rows().get(table)
         return None if entry is None else entry["high_water_mark"]
 
+    def is_deduplicated(self, table: str) -> bool:
+        """True when the published version was written free of exact repeated rows."""
+        entry = self._manifest_rows().get(table)
+        return bool(entry and entry.get("deduplicated"))
+
     def progress(self) -> int | None:
         """The progress value recorded with the latest version (the last applied batch, range or seq)."""
         values = [r["progress"] for r in self._manifest_rows().values() if r["progress"] is not None]
@@ -91,7 +97,7 @@ class VersionedStore:
 
     def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                 adopt: dict[str, list[str]] | None = None, high_water: dict[str, int | None] | None = None,
-                progress: int | None = None) -> int:
+                progress: int | None = None, deduplicated: set[str] | frozenset[str] = frozenset()) -> int:
         """Write a new version and make it visible.
 
         `replace` tables get new data, `append` tables keep their folders and gain one more, `adopt` registers existing
@@ -99,24 +105,34 @@ class VersionedStore:
         """
         current = self._manifest_rows()
         version = max((r["version"] for r in current.values()), default=0) + 1
-        entries = {name: {"paths": list(r["paths"]), "high_water_mark": r["high_water_mark"]}
-                   for name, r in current.items()}
+        entries = {name: {"paths": list(r["paths"]), "high_water_mark": r["high_water_mark"],
+                          "deduplicated": bool(r.get("deduplicated"))} for name, r in current.items()}
+
+        def mark_of(name: str) -> int | None:
+            return entries.get(name, {}).get("high_water_mark")
+
         for name, paths in (adopt or {}).items():
-            entries[name] = {"paths": list(paths), "high_water_mark": entries.get(name, {}).get("high_water_mark")}
+            entries[name] = {"paths": list(paths), "high_water_mark": mark_of(name), "deduplicated": False}
         for name, df in (replace or {}).items():
             path = self._write(name, version, df)
-            entries[name] = {"paths": [path], "high_water_mark": entries.get(name, {}).get("high_water_mark")}
+            entries[name] = {"paths": [path], "high_water_mark": mark_of(name), "deduplicated": False}
         for name, df in (append or {}).items():
             path = self._write(name, version, df)
             old = entries.get(name, {"paths": [], "high_water_mark": None})
-            entries[name] = {"paths": old["paths"] + [path], "high_water_mark": old["high_water_mark"]}
+            entries[name] = {"paths": old["paths"] + [path], "high_water_mark": old["high_water_mark"],
+                             "deduplicated": False}
         for name, mark in (high_water or {}).items():
-            entries.setdefault(name, {"paths": [], "high_water_mark": None})["high_water_mark"] = mark
-        rows = [(version, name, e["paths"], e["high_water_mark"], progress) for name, e in sorted(entries.items())]
+            entries.setdefault(name, {"paths": [], "high_water_mark": None, "deduplicated": False})[
+                "high_water_mark"] = mark
+        for name in deduplicated:
+            entries[name]["deduplicated"] = True
+        rows = [(version, name, e["paths"], e["high_water_mark"], progress, e["deduplicated"])
+                for name, e in sorted(entries.items())]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/manifest/v{version:012d}"))
         self._latest = {name: {"version": version, "table": name, "paths": paths, "high_water_mark": mark,
-                               "progress": prog} for version, name, paths, mark, prog in rows}
+                               "progress": prog, "deduplicated": dedup}
+                        for version, name, paths, mark, prog, dedup in rows}
         return version
 
     def stage(self, name: str, df: DataFrame) -> str:
