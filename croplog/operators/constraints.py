@@ -52,10 +52,7 @@ def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """not_null, zero_key and too_wide, found in one pass over the rows."""
     hits = F.array(*[F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
                      for cond, column, rule in _row_rule_checks(spec)])
-    return (df.select(F.col(spec.key).alias("row_key"), F.filter(hits, lambda h: h.isNotNull()).alias("hits"))
-            .where(F.size("hits") > 0)
-            .select("row_key", F.explode("hits").alias("hit"))
-            .select("row_key", "hit.column_name", "hit.rule"))
+    return df.select(F.col(spec.key).alias("row_key"), F.inline(F.filter(hits, lambda h: h.isNotNull())))
 
 
 def duplicate_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
