@@ -116,3 +116,34 @@ def published_tables(store: VersionedStore) -> dict[str, DataFrame]:
 def violation_counts(listed: DataFrame) -> DataFrame:
     """Violations per table and rule, for a load report."""
     return listed.groupBy("table", "rule").agg(F.count("*").alias("rows"))
+
+
+# Integrity reports: the rules of a full load, without publishing anything.
+
+def integrity_report(spark: SparkSession, root: str, rules: tuple[str, ...]) -> DataFrame:
+    """Violations of the given rules in all nine record tables, each reference checked against its parent as given."""
+    inputs = {name: conform(read_table(spark, root, name), RECORD_TABLES[name]) for name in RECORD_TABLES}
+    found = reduce(DataFrame.unionByName,
+                   [violations(df, RECORD_TABLES[name], inputs) for name, df in inputs.items()])
+    return found.where(F.col("rule").isin(*rules))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return integrity_report(spark, root, ("not_null",))
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity_report(spark, root, ("duplicate_key", "zero_key"))
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return integrity_report(spark, root, ("orphan",))
+
+
+def check_types_widths(spark: SparkSession, root: str) -> DataFrame:
+    return integrity_report(spark, root, ("too_wide",))
+
+
+def scan_harvest(spark: SparkSession, root: str) -> DataFrame:
+    """The harvest table read with its declared schema."""
+    return read_table(spark, root, "harvest")
