@@ -35,3 +35,20 @@ def closed_range(column: str | Column, low: Column, high: Column) -> Column:
     """low <= column <= high; null when any side is null, so such rows are filtered out."""
     col = F.col(column) if isinstance(column, str) else column
     return (col >= low) & (col <= high)
+
+
+# Largest key set joined by broadcast when testing which keys a child table names (8 bytes a key).
+KEY_SET_BROADCAST_ROWS = 1_000_000
+
+
+def keys_named_by(child: DataFrame, column: str, keys: DataFrame, key: str = "target",
+                  max_rows: int = KEY_SET_BROADCAST_ROWS) -> DataFrame:
+    """The distinct values of `keys[key]` that some row of `child` names in `column`.
+
+    A small key set (checked) is broadcast, so the child table is only scanned and probed, never shuffled. A large one
+    meets the child's distinct values instead: that aggregation runs map-side first, so a value named by millions of
+    child rows (a hot key) reaches the shuffle once per task."""
+    named = child.select(F.col(column).alias(key))
+    if keys.limit(max_rows + 1).count() <= max_rows:
+        return named.join(F.broadcast(keys.select(key)), key).distinct()
+    return named.distinct().join(keys.select(key), key)
