@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplog.operators.changes import classify_types
+from croplog.operators.changes import TYPE_PAYLOAD, classify_types
 from croplog.operators.constraints import conform, highest_key
 from croplog.operators.keys import assign_keys
 from croplog.plans.changes import start_store
@@ -30,9 +30,7 @@ def append_with_new_keys(spark: SparkSession, store: VersionedStore, new_rows: D
     result = checked.select("seq", "valid").join(keyed, "seq", "left").select(
         "seq", "plant_type_id", F.col("valid").alias("accepted"))
     staged = spark.read.parquet(store.stage("plant_type_new_keys", result))
-    added = (staged.where("accepted").join(checked.select("seq", *[c for c in checked.columns if c in PLANT_TYPE.columns
-                                                                  and c != "plant_type_id"]), "seq")
-             .drop("seq", "accepted"))
+    added = staged.where("accepted").join(checked.select("seq", *TYPE_PAYLOAD), "seq").drop("seq", "accepted")
     new_mark = staged.agg(F.max("plant_type_id")).first()[0]
     store.publish(replace={"plant_type": current.unionByName(conform(added, PLANT_TYPE))},
                   high_water={"plant_type": max(mark, new_mark or 0)})
