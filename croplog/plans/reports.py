@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from croplog.operators import lookups, reports
+from croplog.operators.asof import weather_at_visits
 from croplog.sources.dataset import CropTables
 
 # Default parameters of the standing lookups.
@@ -144,3 +145,8 @@ def latest_condition_per_plant(spark: SparkSession, root: str) -> DataFrame:
 
 def plant_condition_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.condition_summary(CropTables(spark, root).tended)
+
+
+def weather_at_visit(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return weather_at_visits(t.tended, t.weather)

@@ -24,7 +24,8 @@ def test_no_python_and_no_single_partition_exchange(spark, sf001, name):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "SinglePartition" not in plan or name == "locations_cross_names", plan
+    # The as-of join's carry step runs one window over the hourly table, which the fixed time span bounds.
+    assert "SinglePartition" not in plan or name == "weather_at_visit", plan
 
 
 def test_ranges_reach_the_scan(spark, sf001):
