@@ -4,8 +4,8 @@ import pytest
 
 from croplog.plans import loads, reports
 
-JOBS = [n for n in dir(reports) if not n.startswith("_") and callable(getattr(reports, n))
-        and n not in {"CropTables", "DataFrame", "SparkSession"}]
+JOBS = [n for n, f in vars(reports).items() if not n.startswith("_") and callable(f)
+        and getattr(f, "__module__", None) == reports.__name__]
 
 
 def _plan(df) -> str:
@@ -24,8 +24,10 @@ def test_no_python_and_no_single_partition_exchange(spark, sf001, name):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert "Python" not in plan and "ArrowEval" not in plan
-    # The as-of join's carry step runs one window over the hourly table, which the fixed time span bounds.
-    assert "SinglePartition" not in plan or name == "weather_at_visit", plan
+    # Two steps gather a set that the data bounds, not the table: the as-of join's carry step runs one window over the
+    # hourly table (the fixed time span bounds it), and the cross-name lookup merges per-task sets of distinct
+    # catalogue names into one array.
+    assert "SinglePartition" not in plan or name in {"weather_at_visit", "locations_cross_names"}, plan
 
 
 def test_ranges_reach_the_scan(spark, sf001):
