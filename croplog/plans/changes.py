@@ -6,16 +6,20 @@ mark all come from that one materialized result instead of recomputing the joins
 
 Long batches can run as consecutive seq ranges (`apply_in_ranges`); each range publishes its own version and records
 its number as progress, so a rerun after a stop continues after the last published range and no command is applied
-twice or lost.
+twice or lost. Each range rewrites the changed table once, so by default a batch is cut into a fixed number of ranges
+rather than ranges of a fixed command count, which would rewrite a large table once per few thousand commands.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from croplog.operators.changes import ChangeRules, keyed_commands, outcomes, plant_rules, resolve, table_after, \
-    type_rules, weather_rules
+    type_rules, valid_adds, weather_rules
 from croplog.operators.constraints import highest_key
 from croplog.operators.keys import rank_by
 from croplog.session import work_dir
@@ -24,6 +28,8 @@ from croplog.sources.schema import OUTCOME, RECORD_TABLES
 from croplog.sources.store import VersionedStore
 
 NO_PROGRESS = -1
+# Ranges a batch is cut into when no range size is given.
+DEFAULT_RANGES = 10
 
 
 def _outcome_table(table: str) -> str:
@@ -31,7 +37,7 @@ def _outcome_table(table: str) -> str:
 
 
 def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
-                progress: int | None, append_outcomes: bool) -> int:
+                progress: int | None, append_outcomes: bool, add_ranks: DataFrame | None = None) -> int:
     table = rules.table
     schema = RECORD_TABLES[table].schema
     start = store.read(table, schema)
@@ -41,7 +47,7 @@ def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules,
     def materialize(name: str, df: DataFrame) -> DataFrame:
         return spark.read.parquet(store.stage(f"{table}_{name}", df))
 
-    keyed = materialize("commands", keyed_commands(commands, rules, mark))
+    keyed = materialize("commands", keyed_commands(commands, rules, mark, add_ranks))
     resolved = materialize("resolved", resolve(keyed, start, rules, materialize))
     added = resolved.where(F.col("status") == "added").agg(F.max("id")).first()[0]
     new_mark = max(mark, added or 0)
@@ -61,18 +67,36 @@ def apply_changes(spark: SparkSession, store: VersionedStore, rules: ChangeRules
     return store.read(_outcome_table(rules.table), OUTCOME)
 
 
+def command_ranges(commands: DataFrame, rules: ChangeRules, range_size: int) -> DataFrame:
+    """The commands with `range_id` (consecutive seq ranges of `range_size` commands) and `add_rank`, the rank of a
+    valid add among the valid adds of its range (null for other commands).
+
+    Valid adds are ranked once over the whole batch; since ranges are consecutive in seq, the adds of one range hold
+    consecutive ranks, and subtracting the range's first rank (one row per range) makes them count from 1."""
+    ranked = rank_by(commands, "seq", "_rank").withColumn(
+        "range_id", F.floor((F.col("_rank") - 1) / F.lit(range_size)).cast("bigint")).drop("_rank")
+    with_adds = ranked.join(rank_by(valid_adds(commands, rules), "seq", "_add"), "seq", "left")
+    firsts = with_adds.groupBy("range_id").agg(F.min("_add").alias("_first"))
+    return (with_adds.join(firsts, "range_id")
+            .withColumn("add_rank", (F.col("_add") - F.col("_first") + 1).cast("bigint"))
+            .drop("_add", "_first"))
+
+
 def apply_in_ranges(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
-                    range_size: int, max_ranges: int | None = None) -> bool:
+                    range_size: int | None = None, max_ranges: int | None = None) -> bool:
     """Apply commands as consecutive ranges of `range_size` commands in seq order, one published version per range.
 
-    The ranges are fixed on the first run and stored; a later run resumes after the last published range. At most
-    `max_ranges` ranges run per call. Returns True once every range is applied."""
+    Without a size the batch is cut into `DEFAULT_RANGES` ranges. The ranges and each valid add's rank inside its
+    range are fixed on the first run and stored, laid out by range; a later run resumes after the last published
+    range, and each range adds its stored ranks to the highest key the previous range left. At most `max_ranges`
+    ranges run per call. Returns True once every range is applied."""
     ranges_table = f"{rules.table}_command_ranges"
     if not store.has(ranges_table):
-        ranked = rank_by(commands, "seq", "_rank").withColumn(
-            "range_id", F.floor((F.col("_rank") - 1) / F.lit(range_size)).cast("bigint")).drop("_rank")
-        store.publish(adopt={ranges_table: [store.stage(ranges_table, ranked)]}, progress=NO_PROGRESS)
-    ranges = store.read(ranges_table)
+        size = range_size or max(1, math.ceil(commands.count() / DEFAULT_RANGES))
+        path = store.stage(ranges_table, command_ranges(commands, rules, size), partition_by=("range_id",))
+        store.publish(adopt={ranges_table: [path]}, progress=NO_PROGRESS)
+    ranges = store.read(ranges_table, T.StructType(
+        commands.schema.fields + [T.StructField("add_rank", T.LongType()), T.StructField("range_id", T.LongType())]))
     last_range = ranges.agg(F.max("range_id")).first()[0]
     done = store.progress()
     done = NO_PROGRESS if done is None else done
@@ -81,7 +105,8 @@ def apply_in_ranges(spark: SparkSession, store: VersionedStore, rules: ChangeRul
         if max_ranges is not None and ran >= max_ranges:
             return False
         batch = ranges.where(F.col("range_id") == range_id).drop("range_id")
-        apply_batch(spark, store, rules, batch, progress=range_id, append_outcomes=True)
+        apply_batch(spark, store, rules, batch.drop("add_rank"), progress=range_id, append_outcomes=True,
+                    add_ranks=batch.select("seq", "add_rank"))
         ran += 1
     return True
 
@@ -148,17 +173,14 @@ def type_after_changes(spark: SparkSession, root: str) -> DataFrame:
     return run_type_changes(spark, root).read("plant_type", RECORD_TABLES["plant_type"].schema)
 
 
-# Commands per range for the ranged weather job; any size gives the same outcomes.
-WEATHER_RANGE_SIZE = 1000
-
-
-def apply_weather_changes_in_batches(spark: SparkSession, root: str, range_size: int = WEATHER_RANGE_SIZE) -> DataFrame:
+def apply_weather_changes_in_batches(spark: SparkSession, root: str, range_size: int | None = None) -> DataFrame:
+    """The weather batch applied range by range (any range size gives the same outcomes as one whole batch)."""
     store = start_store(spark, root, "weather")
     apply_in_ranges(spark, store, weather_rules(), read_table(spark, root, "weather_edits"), range_size)
     return range_outcomes(store, "weather")
 
 
-def resume_weather_changes(spark: SparkSession, root: str, range_size: int = WEATHER_RANGE_SIZE) -> DataFrame:
+def resume_weather_changes(spark: SparkSession, root: str, range_size: int | None = None) -> DataFrame:
     """Runs the ranged job one range at a time, as if stopped after every published range, until it is done."""
     store = start_store(spark, root, "weather")
     commands = read_table(spark, root, "weather_edits")

@@ -135,11 +135,15 @@ class VersionedStore:
                         for version, name, paths, mark, prog, dedup in rows}
         return version
 
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write `df` to a new data folder without publishing it; pass the path to `publish(adopt=...)` later."""
-        return self._write(name, self.version() + 1, df)
+    def stage(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+        """Write `df` to a new data folder without publishing it; pass the path to `publish(adopt=...)` later.
+        `partition_by` lays the folder out by those columns, so reads filtered on them open only matching folders."""
+        return self._write(name, self.version() + 1, df, partition_by)
 
-    def _write(self, name: str, version: int, df: DataFrame) -> str:
+    def _write(self, name: str, version: int, df: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         path = f"{self.root}/data/{name}/{version:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
