@@ -184,3 +184,27 @@ def latest_conditions(tended: DataFrame, plant: DataFrame) -> DataFrame:
     return latest.select("plant_id", F.col("last.recorded_date").alias("last_visit"),
                          F.col("last.plant_condition").alias("plant_condition"),
                          standard_condition("last.plant_condition").alias("condition"))
+
+
+# Amounts are recorded in tenths; summing them as decimals keeps totals exact whatever order the tasks add them in.
+AMOUNT = "decimal(38,3)"
+
+
+def harvest_yield(harvest: DataFrame, plant: DataFrame, plant_type: DataFrame) -> DataFrame:
+    """Harvest and waste totals per variety and calendar month.
+
+    Harvests are first summed per plant and month, aggregated partially before the shuffle, so a plant that collects
+    a large share of all harvests (the shared bed) costs one row per month, not one per harvest, in the join with
+    plants. Harvests of unknown plants and plants of unknown varieties are left out; missing amounts count as none.
+    """
+    per_plant = (harvest.select("plant_id", F.trunc(F.col("recorded_date").cast("date"), "month").alias("month"),
+                                F.col("num_harvest").cast(AMOUNT).alias("num_harvest"),
+                                F.col("num_waste").cast(AMOUNT).alias("num_waste"))
+                 .groupBy("plant_id", "month")
+                 .agg(F.count("*").alias("harvests"), F.sum("num_harvest").alias("total_harvest"),
+                      F.sum("num_waste").alias("total_waste")))
+    typed = per_plant.join(plant.select("plant_id", "plant_type_id"), "plant_id")
+    return (typed.join(_variety_columns(plant_type, "plant_name", "plant_breed"), "plant_type_id")
+            .groupBy("plant_type_id", "plant_name", "plant_breed", "month")
+            .agg(F.sum("harvests").alias("harvests"), F.sum("total_harvest").cast(AMOUNT).alias("total_harvest"),
+                 F.sum("total_waste").cast(AMOUNT).alias("total_waste")))

@@ -150,3 +150,8 @@ def plant_condition_summary(spark: SparkSession, root: str) -> DataFrame:
 def weather_at_visit(spark: SparkSession, root: str) -> DataFrame:
     t = CropTables(spark, root)
     return weather_at_visits(t.tended, t.weather)
+
+
+def harvest_yield_by_variety(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return reports.harvest_yield(t.harvest, t.plant, t.plant_type)

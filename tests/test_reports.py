@@ -127,3 +127,30 @@ def test_forecast_keeps_time_and_planted_only(spark):
 def test_forecast_plan_has_no_python(spark, sf001):
     plan = jobs.watered_events(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_harvest_yield_by_hand(spark):
+    from decimal import Decimal
+    t = dt.datetime
+    types = spark.createDataFrame([(1, "Tomato", "Roma", 60, None, False), (2, "Bean", "Pole", 50, "", True)],
+                                  "plant_type_id bigint, plant_name string, plant_breed string, days_to_harvest int,"
+                                  " description string, archived boolean")
+    plants = spark.createDataFrame([(1, 1), (2, 2), (3, 99)], "plant_id bigint, plant_type_id bigint")
+    # Plant 1 takes most harvests; plant 3 has an unknown variety and plant 4 does not exist.
+    harvest_rows = [(i, 1, t(2020, 1, 31, 23, 59) if i % 2 else t(2020, 2, 1), 0.1 * i, 0.2) for i in range(1, 41)]
+    harvest_rows += [(41, 2, t(2020, 1, 5), None, 1.5), (42, 2, t(2020, 1, 6), 2.5, None),
+                     (43, 3, t(2020, 1, 5), 9.9, 9.9), (44, 4, t(2020, 1, 5), 9.9, 9.9)]
+    harvests = spark.createDataFrame(harvest_rows, "harvest_id bigint, plant_id bigint, recorded_date timestamp_ntz,"
+                                                   " num_harvest double, num_waste double")
+    got = {(r.plant_type_id, r.month): (r.harvests, r.total_harvest, r.total_waste)
+           for r in reports.harvest_yield(harvests, plants, types).collect()}
+    want = {}
+    for _, plant_id, when, amount, waste in harvest_rows:
+        type_id = {1: 1, 2: 2}.get(plant_id)
+        if type_id is None:
+            continue
+        n, a, w = want.get((type_id, when.date().replace(day=1)), (0, Decimal(0), Decimal(0)))
+        want[(type_id, when.date().replace(day=1))] = (
+            n + 1, a + (Decimal(f"{amount:.3f}") if amount is not None else 0),
+            w + (Decimal(f"{waste:.3f}") if waste is not None else 0))
+    assert got == want
