@@ -112,6 +112,9 @@ def apply_in_ranges(spark: SparkSession, store: VersionedStore, rules: ChangeRul
 
 
 def range_outcomes(store: VersionedStore, table: str) -> DataFrame:
+    """The outcome rows published so far; none when no range has run (an empty batch)."""
+    if not store.has(_outcome_table(table)):
+        return store.spark.createDataFrame([], OUTCOME)
     return store.read(_outcome_table(table), OUTCOME)
 
 

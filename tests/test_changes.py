@@ -89,3 +89,10 @@ def test_date_text_edge_cases(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_date_text("t").alias("p"))
     got = {r.t: r.p for r in df.collect()}
     assert got == {t: parse_text_date(t) for t in texts}
+
+
+def test_empty_batch_in_ranges_has_no_outcomes(spark, sf001):
+    store = changes.start_store(spark, sf001, "weather")
+    empty = read_table(spark, sf001, "weather_edits").where("seq < 0")
+    assert changes.apply_in_ranges(spark, store, weather_rules(), empty)
+    assert changes.range_outcomes(store, "weather").count() == 0
