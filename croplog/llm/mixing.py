@@ -19,6 +19,7 @@ from croplog.llm.words import WORD, read
 from croplog.session import work_dir
 
 GOLDEN = (5**0.5 - 1) / 2
+BLANKS = "[\\x20\\x09-\\x0D]"
 ROWS_PER_RUN = 50_000
 CELLS = 1024
 
@@ -130,3 +131,24 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     match = (F.col("d.source_no") == F.col("t.source_no")) & (F.col("d.begin") == F.col("t.begin")) & (F.col("size") > 0)
     return docs.alias("d").join(taken.alias("t"), match, "left").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+
+
+def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The text of the mix: slot, id, source, first_word, n_words and text, a row for each piece of a document.
+
+    Sorted by slot, the rows are the mix in its order. Pieces keep the white space after each word, so the pieces of a
+    document put together are its text. Documents without words have none; without an id they are left out.
+    """
+    placed, pieces = mix_sources(docs, id_col, text_col, source_col)
+    wanted = (pieces.join(placed.where("size > 0").select("source_no", "begin", "id"), ["source_no", "begin"])
+              .groupBy("id").agg(F.collect_list(F.struct("slot", "first_word", "n_words")).alias("pieces")))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    words = F.regexp_extract_all("text", F.lit(f"(?:^{BLANKS}+)?{WORD}{BLANKS}*"), 0)
+
+    def cut(words: Column) -> Column:
+        return F.transform("pieces", lambda p: F.struct(p["slot"], p["first_word"], p["n_words"], F.array_join(
+            F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "").alias("text")))
+
+    # The words are bound as the one entry of an array, so that a long text is split once for all its pieces.
+    return (texts.join(wanted, "id").select("id", "source", F.explode(F.transform(F.array(words), cut)[0]).alias("piece"))
+            .select("piece.slot", "id", "source", "piece.first_word", "piece.n_words", "piece.text"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from croplog.llm.mixing import document_mix, mix_sources, source_targets
+from croplog.llm.mixing import document_mix, mix_sources, mixed_texts, source_targets
 
 
 def by_resharing(sizes):
@@ -51,3 +51,13 @@ def test_odd_rows(spark):
     assert pieces.agg(F.sum("n_words")).first()[0] == pytest.approx(45_000, rel=0.03)
     placed, pieces = mix_sources(docs.limit(0))
     assert placed.count() == pieces.count() == 0
+
+
+def test_pieces_put_together_are_the_texts(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    pieces = defaultdict(dict)
+    for r in mixed_texts(docs).collect():
+        assert pieces[r.id].setdefault(r.first_word, r.text) == r.text and len(r.text.encode().split()) == r.n_words
+    whole = [doc for doc, parts in pieces.items() if "".join(parts[at] for at in sorted(parts)) == texts[doc]]
+    assert len(whole) > 0.6 * len(texts)
