@@ -9,9 +9,13 @@ threshold. ASCII capitals count as small letters, and a document of fewer than f
    chunk differs in at most one (12 chunks with two errors each make 24). So each chunk is indexed once for each value
    left out, and every pair within 23 differences shares one of the 60 keys. At a similarity of 0.85, one pair in
    100,000 differs in more places; at 0.8, one in 2,000.
-3. Links. First each document is compared with the smallest id under each of its keys, which joins large groups in
-   linear time. Then only documents that are still apart under a shared key are compared with the others there.
-4. Every candidate pair is confirmed on the full shingle sets, and the confirmed links make the components.
+3. Families. Each key has a centre: the document there that shares the most keys with others. All documents under keys
+   with the same centre are a family, so two documents with a common key are in a common family. Each is compared with
+   the centre, which joins large groups in linear time.
+4. The rest. Where a family still has several components, the documents outside the largest are compared with the whole
+   family, in blocks of bounded size. Only links leave a block, never the pairs that were compared.
+
+Links are confirmed on the full shingle sets, and the confirmed links make the components.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ CHUNKS, CHUNK_VALUES = 12, 5
 VALUES = CHUNKS * CHUNK_VALUES
 MOST_DIFFERENCES = 2 * CHUNKS - 1
 
+BLOCK_QUERIES, BLOCK_MEMBERS = 400, 2000
+
 _RANDOM = np.random.default_rng(20240501)
 FACTORS = _RANDOM.integers(0, 2**63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _RANDOM.integers(0, 2**63, VALUES, np.uint64)
@@ -113,32 +119,84 @@ def _differences() -> Column:
                            != F.substr("right_signature", i * 2 + 1, F.lit(2))))
 
 
+def _links_between(threshold: int):
+    """Links between the queries and the members of one block, by counting shared shingles, one member at a time."""
+    def links(block: pa.Table) -> pa.Table:
+        query = block["is_query"].to_numpy()
+        ids, component = block["id"].to_numpy(), block["component"].to_numpy()
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in block["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        queries = np.flatnonzero(query)
+        found = []
+        if len(queries):
+            shingles = np.concatenate([sets[i] for i in queries])
+            order = np.argsort(shingles, kind="stable")
+            shingles, owner = shingles[order], np.repeat(np.arange(len(queries)), sizes[queries])[order]
+            for member in np.flatnonzero(~query):
+                low, high = (np.searchsorted(shingles, sets[member], side) for side in ("left", "right"))
+                times = high - low
+                at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+                shared = np.bincount(owner[at], minlength=len(queries))
+                linked = 100 * shared >= threshold * (sizes[member] + sizes[queries] - shared)
+                found += [(ids[member], ids[i]) for i in queries[linked & (component[queries] != component[member])]]
+        return pa.table([pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+    return links
+
+
 class _Matcher:
-    """Confirms candidate pairs (a, b) of class ids; pairs too different in size or signature go before any set is read."""
+    """Confirms links on full shingle sets, which are made again only for the documents that need them."""
 
     def __init__(self, docs: DataFrame, classes: DataFrame, threshold: int, folder: str):
         self.docs, self.classes, self.threshold, self.folder = docs, classes, threshold, folder
 
-    def links(self, pairs: DataFrame, name: str) -> DataFrame:
-        spark = pairs.sparkSession
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        return df.sparkSession.read.parquet(f"{self.folder}/{name}")
+
+    def _sets_of(self, wanted: DataFrame, name: str) -> DataFrame:
+        return self._written(self.docs.join(wanted.distinct(), "id", "left_semi")
+                             .mapInArrow(_sets, "id long, shingles binary").dropDuplicates(["id"]), name)
+
+    def to_centres(self, families: DataFrame) -> DataFrame:
+        """Links of each family's members with its centre; most others are seen from size and signature."""
         left = self.classes.select(F.col("id").alias("a"), F.col("n_shingles").alias("left_size"),
                                    F.col("signature").alias("left_signature"))
         right = self.classes.select(F.col("id").alias("b"), F.col("n_shingles").alias("right_size"),
                                     F.col("signature").alias("right_signature"))
-        close = (pairs.distinct().join(left, "a").join(right, "b")
-                 .where(100 * F.least("left_size", "right_size")
-                        >= self.threshold * F.greatest("left_size", "right_size"))
-                 .where(_differences() <= MOST_DIFFERENCES).select("a", "b"))
-        close.write.parquet(f"{self.folder}/{name}-pairs")
-        close = spark.read.parquet(f"{self.folder}/{name}-pairs")
-        wanted = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        (self.docs.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
-         .dropDuplicates(["id"]).write.parquet(f"{self.folder}/{name}-sets"))
-        sets = spark.read.parquet(f"{self.folder}/{name}-sets")
-        (close.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set")), "b")
-         .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set")), "a")
-         .mapInArrow(_similar(self.threshold), "a long, b long").write.parquet(f"{self.folder}/{name}-links"))
-        return spark.read.parquet(f"{self.folder}/{name}-links")
+        pairs = families.where("centre <> id").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+        close = self._written(pairs.join(left, "a").join(right, "b")
+                              .where(100 * F.least("left_size", "right_size")
+                                     >= self.threshold * F.greatest("left_size", "right_size"))
+                              .where(_differences() <= MOST_DIFFERENCES).select("a", "b"), "pairs")
+        sets = self._sets_of(close.select(F.explode(F.array("a", "b")).alias("id")), "sets")
+        return self._written(close.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right_set")), "b")
+                             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set")), "a")
+                             .mapInArrow(_similar(self.threshold), "a long, b long"), "links")
+
+    def still_apart(self, families: DataFrame, found: DataFrame) -> DataFrame:
+        """Links between the components of each family that has several.
+
+        All members outside the family's largest component are compared with all its members, in blocks of bounded size.
+        """
+        placed = families.join(found, "id", "left").select("centre", "id", F.coalesce("component", "id").alias("component"))
+        parts = placed.groupBy("centre", "component").agg(F.count("*").alias("n"))
+        largest = (parts.groupBy("centre").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("members"),
+                                               F.count("*").alias("parts")).where("parts > 1")
+                   .select("centre", F.col("most.component").alias("largest"),
+                           F.ceil(F.col("members") / BLOCK_MEMBERS).alias("member_blocks"),
+                           F.ceil((F.col("members") - F.col("most.n")) / BLOCK_QUERIES).alias("query_blocks")))
+        apart = self._written(placed.join(largest, "centre"), "apart")
+        sets = self._sets_of(apart.select("id"), "sets-apart")
+        own_block = F.xxhash64("id")
+        members = apart.select("centre", "id", "component", F.lit(False).alias("is_query"),
+                               F.pmod(own_block, "member_blocks").alias("member_block"),
+                               F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("query_block"))
+        queries = apart.where("component <> largest").select(
+            "centre", "id", "component", F.lit(True).alias("is_query"),
+            F.explode(F.sequence(F.lit(0), F.col("member_blocks") - 1)).alias("member_block"),
+            F.pmod(own_block, "query_blocks").alias("query_block"))
+        return self._written(members.unionByName(queries).join(sets, "id").groupBy("centre", "member_block", "query_block")
+                             .applyInArrow(_links_between(self.threshold), "a long, b long"), "links-apart")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = 80) -> DataFrame:
@@ -160,24 +218,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = spark.read.parquet(f"{folder}/classes")
     matcher = _Matcher(docs, classes, threshold, folder)
 
-    # Keys that only one class has can't make a pair.
+    # Keys that only one class has can't make a pair. The centre of a key is the class that shares most keys with others.
     keys = classes.select("id", "signature").mapInArrow(_keys, "key long, id long")
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    keys.join(shared, "key").select("key", "id", "first").write.parquet(f"{folder}/keys")
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    keys.join(shared.where("first < last"), "key").select("key", "id", "n").write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
-    first = matcher.links(keys.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")), "first")
-
-    found = components(first)
-    placed = (keys.select("key", "id").join(found, "id", "left")
-              .select("key", "id", F.coalesce("component", "id").alias("component")))
-    counts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = (counts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"))
-               .where("parts > 1").select("key", F.col("most.component").alias("largest")))
-    apart = placed.join(largest, "key")
-    others = apart.where("component <> largest").select("key", F.col("id").alias("a"), F.col("component").alias("left"))
-    rest = (others.join(apart, "key").where("left <> component and (component = largest or a < id)")
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")))
-    second = matcher.links(rest, "second")
+    shares = keys.groupBy("id").agg(F.sum("n").alias("shares"))
+    centres = keys.join(shares, "id").groupBy("key").agg(F.max_by("id", F.struct("shares", "id")).alias("centre"))
+    keys.join(centres, "key").select("centre", "id").distinct().write.parquet(f"{folder}/families")
+    families = spark.read.parquet(f"{folder}/families")
+    first = matcher.to_centres(families)
+    second = matcher.still_apart(families, components(first))
 
     copies = (sketches.where("id is not null and set_digest is not null").select("id", "set_digest")
               .join(classes.select("set_digest", F.col("id").alias("class")), "set_digest"))
