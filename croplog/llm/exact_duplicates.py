@@ -38,6 +38,8 @@ def _remember(arrivals: DataFrame, state_dir: str) -> None:
         touched.write.mode("overwrite").parquet(f"{state_dir}/touched/batch={batch}")
 
     use_rocksdb_state(arrivals.sparkSession)
+    # Otherwise each partition's store reserves 4 MB of disk, however little it holds.
+    arrivals.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     state = arrivals.groupBy("digest").agg(F.max(F.struct("id", "place")).alias("keeper"), F.count("*").alias("copies"))
     run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(write_touched)
                         .option("checkpointLocation", f"{state_dir}/checkpoint"))

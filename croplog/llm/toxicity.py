@@ -108,14 +108,15 @@ class ToxicityModel:
 def _fit(rows: list, twin_penalty: float, sparsity: float, least_texts: int, steps: int) -> ToxicityModel:
     """Logistic regression with the twin penalty, by Adam steps that shrink every weight towards exactly 0."""
     rows = sorted(rows, key=lambda r: (r.key, r.twin))
-    features = np.concatenate([np.frombuffer(r.features, np.uint32) for r in rows])
-    values = np.concatenate([np.frombuffer(r["values"], np.float32) for r in rows])
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r.features) // 4 for r in rows])
-    names, index, counts = np.unique(features, return_inverse=True, return_counts=True)
-    common = counts >= least_texts
-    place = np.cumsum(common) - 1
-    keep = common[index]
-    features, values, row, names = place[index[keep]].astype(np.int32), values[keep], row[keep], names[common]
+    names, counts = np.unique(np.concatenate([np.frombuffer(r.features, np.uint32) for r in rows]), return_counts=True)
+    names = names[counts >= least_texts]
+    features, values = [], []
+    for r in rows:
+        _, own, place = np.intersect1d(np.frombuffer(r.features, np.uint32), names, assume_unique=True, return_indices=True)
+        features.append(place.astype(np.int32))
+        values.append(np.frombuffer(r["values"], np.float32)[own])
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(part) for part in features])
+    features, values = np.concatenate(features), np.concatenate(values)
 
     twin = np.flatnonzero([r.twin for r in rows])
     labelled = np.array([not r.twin for r in rows])
@@ -142,7 +143,7 @@ def _fit(rows: list, twin_penalty: float, sparsity: float, least_texts: int, ste
 
 
 def fit_toxicity(texts: DataFrame, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id",
-                 most_texts: int = 6000, twin_penalty: float = 1.0, sparsity: float = 3e-4, least_texts: int = 5,
+                 most_texts: int = 4000, twin_penalty: float = 1.0, sparsity: float = 3e-4, least_texts: int = 5,
                  steps: int = 200) -> ToxicityModel:
     """Fit on at most `most_texts` labelled rows, those with the smallest hash of `key_col`; null labels don't count.
 
