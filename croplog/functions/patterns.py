@@ -27,11 +27,15 @@ def _char_class(body: str) -> str:
     i = 0
     while i < len(body):
         if i + 2 < len(body) and body[i + 1] == "-":
-            parts.append(f"{_literal(body[i])}-{_literal(body[i + 2])}")
+            if body[i] <= body[i + 2]:
+                parts.append(f"{_literal(body[i])}-{_literal(body[i + 2])}")
             i += 3
         else:
             parts.append(_literal(body[i]))
             i += 1
+    if not parts:
+        # A reversed range such as [z-a] holds no character.
+        return "." if negate else "(?!)"
     return "[" + ("^" if negate else "") + "".join(parts) + "]"
 
 

@@ -168,8 +168,9 @@ def condition_messages(tended: DataFrame) -> DataFrame:
 
 
 def condition_summary(tended: DataFrame) -> DataFrame:
-    """How often each raw note occurs and which standard condition it maps to: the normalisation table of a data set."""
-    return (tended.groupBy("plant_condition").agg(F.count("*").alias("visits"))
+    """At how many visits (resent copies count once) each raw note occurs and which standard condition it maps to: the normalisation table of a data set."""
+    visits = tended.select("tended_id", "plant_condition").distinct()
+    return (visits.groupBy("plant_condition").agg(F.count("*").alias("visits"))
             .withColumn("condition", standard_condition("plant_condition")))
 
 
@@ -206,5 +207,6 @@ def harvest_yield(harvest: DataFrame, plant: DataFrame, plant_type: DataFrame) -
     typed = per_plant.join(plant.select("plant_id", "plant_type_id"), "plant_id")
     return (typed.join(_variety_columns(plant_type, "plant_name", "plant_breed"), "plant_type_id")
             .groupBy("plant_type_id", "plant_name", "plant_breed", "month")
-            .agg(F.sum("harvests").alias("harvests"), F.sum("total_harvest").cast(AMOUNT).alias("total_harvest"),
-                 F.sum("total_waste").cast(AMOUNT).alias("total_waste")))
+            .agg(F.sum("harvests").alias("harvests"),
+                 F.coalesce(F.sum("total_harvest"), F.lit(0)).cast(AMOUNT).alias("total_harvest"),
+                 F.coalesce(F.sum("total_waste"), F.lit(0)).cast(AMOUNT).alias("total_waste")))

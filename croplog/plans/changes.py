@@ -37,7 +37,7 @@ def _outcome_table(table: str) -> str:
 
 
 def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
-                progress: int | None, append_outcomes: bool, add_ranks: DataFrame | None = None) -> int:
+                progress: dict[str, int] | None, append_outcomes: bool, add_ranks: DataFrame | None = None) -> int:
     table = rules.table
     schema = RECORD_TABLES[table].schema
     start = store.read(table, schema)
@@ -82,30 +82,39 @@ def command_ranges(commands: DataFrame, rules: ChangeRules, range_size: int) ->
             .drop("_add", "_first"))
 
 
+def batch_name(commands: DataFrame, rules: ChangeRules) -> str:
+    """A name for the batch from its commands, whatever their order in the table."""
+    row = F.xxhash64(*commands.columns)
+    count, mixed, low = commands.agg(F.count("*"), F.bit_xor(row), F.min(row)).first()
+    return f"{rules.table}_batch_{count}_{(mixed or 0) % 2**64:016x}{(low or 0) % 2**64:016x}"
+
+
 def apply_in_ranges(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
                     range_size: int | None = None, max_ranges: int | None = None) -> bool:
     """Apply commands as consecutive ranges of `range_size` commands in seq order, one published version per range.
 
-    Without a size the batch is cut into `DEFAULT_RANGES` ranges. The ranges and each valid add's rank inside its
+    Without a size the batch is cut into `DEFAULT_RANGES` ranges. Ranges and progress belong to the batch, known by its
+    content: a further batch on the same store is cut and applied anew, the same one again continues. The ranges and each valid add's rank inside its
     range are fixed on the first run and stored, laid out by range; a later run resumes after the last published
     range, and each range adds its stored ranks to the highest key the previous range left. At most `max_ranges`
     ranges run per call. Returns True once every range is applied."""
-    ranges_table = f"{rules.table}_command_ranges"
+    job = batch_name(commands, rules)
+    ranges_table = f"{job}_ranges"
     if not store.has(ranges_table):
         size = range_size or max(1, math.ceil(commands.count() / DEFAULT_RANGES))
         path = store.stage(ranges_table, command_ranges(commands, rules, size), partition_by=("range_id",))
-        store.publish(adopt={ranges_table: [path]}, progress=NO_PROGRESS)
+        store.publish(adopt={ranges_table: [path]}, progress={job: NO_PROGRESS})
     ranges = store.read(ranges_table, T.StructType(
         commands.schema.fields + [T.StructField("add_rank", T.LongType()), T.StructField("range_id", T.LongType())]))
     last_range = ranges.agg(F.max("range_id")).first()[0]
-    done = store.progress()
+    done = store.progress(job)
     done = NO_PROGRESS if done is None else done
     ran = 0
     for range_id in range(done + 1, (NO_PROGRESS if last_range is None else last_range) + 1):
         if max_ranges is not None and ran >= max_ranges:
             return False
         batch = ranges.where(F.col("range_id") == range_id).drop("range_id")
-        apply_batch(spark, store, rules, batch.drop("add_rank"), progress=range_id, append_outcomes=True,
+        apply_batch(spark, store, rules, batch.drop("add_rank"), progress={job: range_id}, append_outcomes=True,
                     add_ranks=batch.select("seq", "add_rank"))
         ran += 1
     return True

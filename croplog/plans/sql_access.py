@@ -16,7 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from croplog.operators import reports
+from croplog.operators import lookups, reports
+from croplog.operators.asof import weather_at_visits
+from croplog.plans.reports import HARVEST_WINDOW
 from croplog.sources.dataset import CropTables
 from croplog.sources.schema import RECORD_TABLES
 
@@ -56,6 +58,16 @@ REPORT_VIEWS = {
     "plant_locations": lambda t: reports.plant_locations(t.plant, t.field_location),
     "care_history": lambda t: reports.care_history(t.tended, t.care_action, t.soil_condition, t.plant),
     "plant_condition_messages": lambda t: reports.condition_messages(t.tended),
+    "plant_condition_summary": lambda t: reports.condition_summary(t.tended),
+    "latest_condition_per_plant": lambda t: reports.latest_conditions(t.tended, t.plant),
+    "harvest_yield_by_variety": lambda t: reports.harvest_yield(t.harvest, t.plant, t.plant_type),
+    "weather_at_visit": lambda t: weather_at_visits(t.tended, t.weather),
+    "harvests_due": lambda t: reports.harvests_due(t.plant, t.plant_type, t.tended, *HARVEST_WINDOW),
+    "harvests_due_with_locations": lambda t: reports.harvests_due_with_locations(
+        t.plant, t.plant_type, t.tended, t.field_location, *HARVEST_WINDOW),
+    "plants_sorted": lambda t: reports.plants_sorted(t.plant, t.plant_type),
+    "types_sorted": lambda t: lookups.types_sorted(t.plant_type),
+    "grid_sorted": lambda t: reports.grid_sorted(t.field_location),
 }
 
 

@@ -3,12 +3,13 @@
 Layout under a root folder that every executor can reach:
 
     data/<table>/<version>-<token>/   Parquet files of one table version (never overwritten)
-    manifest/v<version>/              one JSON file listing, for every table, its Parquet folders, its highest key
-                                      ever used and the job progress recorded with that version
+    manifest/v<version>-<token>/      one JSON file listing, for every table, its Parquet folders, its highest key
+                                      ever used and how far each job has come
 
 Readers take the highest manifest version. A job that fails before writing its manifest leaves only unreferenced data
 folders behind, so readers keep seeing the previous version. A manifest is one small file written by a one-task Spark
-job whose commit renames it into place. One writer per root is assumed.
+job whose commit renames it into place; each attempt has a folder of its own, so one that was killed halfway holds no
+file and is passed over. One writer per root is assumed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
     T.StructField("paths", T.ArrayType(T.StringType())),
     T.StructField("high_water_mark", T.LongType()),
-    T.StructField("progress", T.LongType()),
+    T.StructField("progress", T.MapType(T.StringType(), T.LongType())),
     T.StructField("deduplicated", T.BooleanType()),
 ])
 
@@ -88,20 +89,23 @@ class VersionedStore:
         entry = self._manifest_rows().get(table)
         return bool(entry and entry.get("deduplicated"))
 
-    def progress(self) -> int | None:
-        """The progress value recorded with the latest version (the last applied batch, range or seq)."""
-        values = [r["progress"] for r in self._manifest_rows().values() if r["progress"] is not None]
-        return max(values) if values else None
+    def progress(self, job: str) -> int | None:
+        """The last step (range or micro-batch) of `job` that was published; None before the first."""
+        return self._progress().get(job)
+
+    def _progress(self) -> dict[str, int]:
+        return next((dict(r["progress"] or {}) for r in self._manifest_rows().values()), {})
 
     # Writing -------------------------------------------------------------------------------------------------------
 
     def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
                 adopt: dict[str, list[str]] | None = None, high_water: dict[str, int | None] | None = None,
-                progress: int | None = None, deduplicated: set[str] | frozenset[str] = frozenset()) -> int:
+                progress: dict[str, int] | None = None, deduplicated: set[str] | frozenset[str] = frozenset()) -> int:
         """Write a new version and make it visible.
 
         `replace` tables get new data, `append` tables keep their folders and gain one more, `adopt` registers existing
-        Parquet paths as they are (no copy), and every other table carries over unchanged. Returns the new version.
+        Parquet paths as they are (no copy), and every other table carries over unchanged. `progress` records the step
+        that each job named in it has reached; other jobs keep theirs. Returns the new version.
         """
         current = self._manifest_rows()
         version = max((r["version"] for r in current.values()), default=0) + 1
@@ -126,10 +130,11 @@ class VersionedStore:
                 "high_water_mark"] = mark
         for name in deduplicated:
             entries[name]["deduplicated"] = True
-        rows = [(version, name, e["paths"], e["high_water_mark"], progress, e["deduplicated"])
+        reached = {**self._progress(), **(progress or {})}
+        rows = [(version, name, e["paths"], e["high_water_mark"], reached, e["deduplicated"])
                 for name, e in sorted(entries.items())]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/manifest/v{version:012d}"))
+         .write.mode("errorifexists").json(f"{self.root}/manifest/v{version:012d}-{uuid.uuid4().hex[:8]}"))
         self._latest = {name: {"version": version, "table": name, "paths": paths, "high_water_mark": mark,
                                "progress": prog, "deduplicated": dedup}
                         for version, name, paths, mark, prog, dedup in rows}

@@ -1,7 +1,7 @@
 """Weather change commands arriving on a stream, applied micro-batch by micro-batch.
 
 Every micro-batch is one command batch for `croplog.plans.changes.apply_batch`: it publishes the changed table, the
-outcome rows and the high-water mark as one version, recording the micro-batch id as progress. A micro-batch whose id
+outcome rows and the high-water mark as one version, recording the micro-batch id as the progress of this checkpoint. A micro-batch whose id
 is already recorded (it was published, but the stream stopped before its checkpoint commit) is skipped, so a restart
 neither repeats nor skips a command. Commands arrive in seq order, so applying micro-batches one after another equals
 applying the whole batch at once.
@@ -19,10 +19,12 @@ from croplog.streaming.sources import run_until_caught_up
 
 def apply_stream(spark: SparkSession, commands: DataFrame, store: VersionedStore, rules: ChangeRules,
                  checkpoint: str) -> None:
+    job = f"stream {checkpoint}"
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        done = store.progress()
+        done = store.progress(job)
         if done is not None and done >= batch_id:
             return
-        apply_batch(batch.sparkSession, store, rules, batch, progress=batch_id, append_outcomes=True)
+        apply_batch(batch.sparkSession, store, rules, batch, progress={job: batch_id}, append_outcomes=True)
 
     run_until_caught_up(commands.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each))

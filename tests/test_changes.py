@@ -9,6 +9,8 @@ from croplog.functions.dates import parse_date_text
 from croplog.operators.changes import weather_rules
 from croplog.plans import changes
 from croplog.sources.dataset import read_table
+from croplog.sources.store import VersionedStore
+from croplog.streaming.changes import apply_stream
 from tests.conftest import data_root
 from tests.sequential import parse_text_date, plant_sequential, type_sequential, weather_sequential
 
@@ -72,7 +74,53 @@ def test_ranges_equal_whole_batch(spark, sf001, size):
     got = changes.range_outcomes(store, "weather")
     assert got.count() == len(whole)
     assert _outcomes(got) == whole
-    assert store.progress() == (len(whole) - 1) // size
+    assert store.progress(changes.batch_name(commands, weather_rules())) == (len(whole) - 1) // size
+    after = changes.weather_after_changes(spark, sf001)
+    assert store.read("weather").exceptAll(after).count() == after.exceptAll(store.read("weather")).count() == 0
+
+
+def _weather_update(spark, root, seq, key, humidity):
+    """One made-up command that updates a reading."""
+    schema = read_table(spark, root, "weather_edits").schema
+    values = {"seq": seq, "weather_id": key, "humidity": humidity, "temperature": 50, "precipitation": 1, "overcast": 1,
+              "wind_speed": 1, "wind_direction": "N", "recorded_date": "1/2/2020"}
+    return spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
+
+
+def test_every_batch_and_stream_on_a_store_is_applied(spark, sf001, scratch):
+    store = changes.start_store(spark, sf001, "weather")
+    keys = [r[0] for r in store.read("weather").groupBy("weather_id").count().where("count = 1").limit(3).collect()]
+    for number, key in enumerate(keys[:2]):
+        command = _weather_update(spark, sf001, 1, key, 11 + number)
+        assert changes.apply_in_ranges(spark, store, weather_rules(), command, 1)
+        assert changes.apply_in_ranges(spark, store, weather_rules(), command, 1)
+    for number in (0, 1):
+        command = _weather_update(spark, sf001, 1, keys[2], 21 + number)
+        command.write.parquet(f"{scratch}/commands{number}")
+        apply_stream(spark, spark.readStream.schema(command.schema).parquet(f"{scratch}/commands{number}"), store,
+                     weather_rules(), f"{scratch}/checkpoint{number}")
+        got = {r.weather_id: r.humidity for r in store.read("weather").where(F.col("weather_id").isin(keys)).collect()}
+        assert got == {keys[0]: 11, keys[1]: 12, keys[2]: 21 + number}
+    assert changes.range_outcomes(store, "weather").count() == 4
+
+
+def test_conflicting_rows_of_a_key_are_one_after_a_later_update(spark, sf001):
+    store = changes.start_store(spark, sf001, "weather")
+    row = store.read("weather").first()
+    other = spark.createDataFrame([row], store.read("weather").schema).withColumn("temperature", F.lit(-9))
+    store.publish(append={"weather": other})
+    commands = _weather_update(spark, sf001, 1, 0, 5).union(_weather_update(spark, sf001, 2, row.weather_id, 6))
+    assert changes.apply_in_ranges(spark, store, weather_rules(), commands, 1)
+    assert store.read("weather").where(F.col("weather_id") == row.weather_id).count() == 1
+
+
+def test_publishing_goes_on_after_a_killed_attempt(spark, sf001):
+    store = changes.start_store(spark, sf001, "weather")
+    os.makedirs(f"{store.root}/manifest/v{2:012d}-killed/_temporary/0")
+    again = VersionedStore(spark, store.root)
+    assert again.version() == 1
+    assert again.publish(append={"weather": again.read("weather").limit(1)}) == 2
+    assert VersionedStore(spark, store.root).version() == 2
 
 
 def test_date_text_parser_matches_python(spark, sf01):
