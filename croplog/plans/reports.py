@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from croplog.operators import lookups, reports
+from croplog.operators import lookups, reports, seasons
 from croplog.operators.asof import weather_at_visits
 from croplog.sources.dataset import CropTables
 
@@ -155,3 +155,23 @@ def weather_at_visit(spark: SparkSession, root: str) -> DataFrame:
 def harvest_yield_by_variety(spark: SparkSession, root: str) -> DataFrame:
     t = CropTables(spark, root)
     return reports.harvest_yield(t.harvest, t.plant, t.plant_type)
+
+
+def plant_life_record(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return seasons.life_records(t.plant, t.plant_type, t.field_location, t.tended, t.care_action, t.harvest)
+
+
+def condition_timeline(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return seasons.condition_spells(t.tended, t.plant)
+
+
+def soil_map(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return seasons.soil_of_cells(t.field_location, t.plant, t.tended, t.soil_condition)
+
+
+def growing_season_report(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return seasons.growing_seasons(t.harvest, t.plant, t.plant_type, t.tended, t.care_action, t.weather)

@@ -24,10 +24,11 @@ def test_no_python_and_no_single_partition_exchange(spark, sf001, name):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert "Python" not in plan and "ArrowEval" not in plan
-    # Two steps gather a set that the data bounds, not the table: the as-of join's carry step runs one window over the
-    # hourly table (the fixed time span bounds it), and the cross-name lookup merges per-task sets of distinct
-    # catalogue names into one array.
-    assert "SinglePartition" not in plan or name in {"weather_at_visit", "locations_cross_names"}, plan
+    # These steps gather a set that the data bounds, not the table: both weather reports run one window over hourly
+    # rows (the fixed time span bounds them), and the cross-name lookup merges per-task sets of distinct catalogue
+    # names into one array.
+    assert "SinglePartition" not in plan or name in {"weather_at_visit", "growing_season_report",
+                                                     "locations_cross_names"}, plan
 
 
 def test_ranges_reach_the_scan(spark, sf001):
