@@ -2,8 +2,8 @@
 
 A substring pattern uses `%` for any run of characters, `_` for one character, `[abc]` or `[a-c]` for one character of
 a set and `[^a]` for one character outside it; every other character is literal, backslash, dot and parentheses
-included. The term is a scalar parameter, so it is turned into a Java regular expression once, on the driver, and
-bound as a literal: rows never leave the JVM and the term is never pasted into SQL text.
+included. One SQL expression turns a term into a Java regular expression, for lookups from Python and from SQL alike.
+The term is bound as a value and never pasted into SQL text.
 """
 
 from __future__ import annotations
@@ -12,55 +12,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _literal(ch: str) -> str:
-    """One character as a regular expression that matches only itself."""
-    if ch.isascii() and ch.isalnum():
-        return ch
-    return "\\x{%x}" % ord(ch)
-
-
-def _char_class(body: str) -> str:
-    negate = body.startswith("^") and len(body) > 1
-    if negate:
-        body = body[1:]
-    parts = []
-    i = 0
-    while i < len(body):
-        if i + 2 < len(body) and body[i + 1] == "-":
-            if body[i] <= body[i + 2]:
-                parts.append(f"{_literal(body[i])}-{_literal(body[i + 2])}")
-            i += 3
-        else:
-            parts.append(_literal(body[i]))
-            i += 1
-    if not parts:
-        # A reversed range such as [z-a] holds no character.
-        return "." if negate else "(?!)"
-    return "[" + ("^" if negate else "") + "".join(parts) + "]"
-
-
-def pattern_regex(term: str) -> str:
-    """The regular expression that finds `term`, read as a wildcard pattern, anywhere in a string, case ignored."""
-    out = []
-    i = 0
-    while i < len(term):
-        ch = term[i]
-        if ch == "%":
-            out.append(".*")
-        elif ch == "_":
-            out.append(".")
-        elif ch == "[":
-            close = term.find("]", i + 2)
-            if close == -1:
-                out.append(_literal(ch))
-            else:
-                out.append(_char_class(term[i + 1:close]))
-                i = close
-        else:
-            out.append(_literal(ch))
-        i += 1
-    # i: ignore case, u: Unicode case folding, s: wildcards also cross line breaks.
-    return "(?ius)" + "".join(out)
+# The regular expression that finds `term`, read as a wildcard pattern, anywhere in a string. The term is cut into sets
+# and single characters. In a set, `a-c` is a range; a reversed range holds no character, and a set left empty matches
+# none. A bracket that closes no set is literal, so `[]` is two plain characters. The flags ignore case by Unicode rules
+# and let wildcards cross line breaks.
+PATTERN_REGEX_SQL = r"""
+concat('(?ius)', array_join(transform(regexp_extract_all(term, r'(?s)\[.[^\]]*\]|.', 0), token -> CASE
+  WHEN token = '%' THEN '.*'
+  WHEN token = '_' THEN '.'
+  WHEN length(token) = 1 THEN concat(r'\Q', token, r'\E')
+  ELSE regexp_replace(regexp_replace(concat(
+    if(length(token) > 3 AND substr(token, 2, 1) = '^', '[^', '['),
+    array_join(transform(
+      regexp_extract_all(substr(token, if(length(token) > 3 AND substr(token, 2, 1) = '^', 3, 2)), r'(?s).-[^\]]|.(?!$)', 0),
+      item -> CASE
+        WHEN length(item) = 1 THEN concat(r'\Q', item, r'\E')
+        WHEN substr(item, 1, 1) <= substr(item, 3, 1)
+          THEN concat(r'\Q', substr(item, 1, 1), r'\E-\Q', substr(item, 3, 1), r'\E')
+        ELSE '' END), ''),
+    ']'), r'^\[\]$', '(?!)'), r'^\[\^\]$', '.')
+  END), ''))
+"""
 
 
 def contains_pattern(column: str | Column, term: str | None) -> Column:
@@ -68,7 +40,8 @@ def contains_pattern(column: str | Column, term: str | None) -> Column:
     col = F.col(column) if isinstance(column, str) else column
     if term is None or term == "":
         return col.isNotNull()
-    return col.rlike(pattern_regex(term))
+    regex = F.call_function("transform", F.array(F.lit(term)), F.expr(f"term -> {PATTERN_REGEX_SQL}"))
+    return F.rlike(col, regex[0])
 
 
 def equals_term(column: str | Column, term: str | None) -> Column:

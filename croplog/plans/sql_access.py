@@ -8,32 +8,31 @@ the same lazy DataFrames the Python API returns, so SQL and Python plans are ide
     find_breed(term STRING, exact BOOLEAN DEFAULT false) RETURNS TABLE (plant_name, plant_breed, description)
     find_type(term STRING, exact BOOLEAN DEFAULT false)  RETURNS TABLE (plant_name, plant_breed, description)
 
-as SQL functions over the `plant_type` view. Callers bind arguments with parameter markers
+as SQL functions over the `plant_type` view. `register_record_functions` adds
+
+    weather_between(first TIMESTAMP_NTZ, final TIMESTAMP_NTZ)     conditions_between(first, final)
+    harvests_due(first TIMESTAMP_NTZ, final TIMESTAMP_NTZ)        soil_by_ph(low DOUBLE, high DOUBLE)
+    locations_by_type(term STRING)
+
+over the views of `register_views`, with the columns of the Python lookups of those names. Callers bind arguments with parameter markers
 (`spark.sql("SELECT * FROM find_breed(:term)", args={"term": "Gold"})`), never by pasting text into SQL.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from croplog.operators import lookups, reports
+from croplog.functions.patterns import PATTERN_REGEX_SQL
+from croplog.operators import lookups, reports, seasons
 from croplog.operators.asof import weather_at_visits
-from croplog.plans.reports import HARVEST_WINDOW
+from croplog.plans.reports import HARVEST_WINDOW, LOCATION_PATTERN, OBSERVATION_WINDOW, PH_RANGE
 from croplog.sources.dataset import CropTables
 from croplog.sources.schema import RECORD_TABLES
 
-# Wildcard pattern to Java regular expression, as SQL: escape every character that is not a letter, digit or
-# wildcard syntax; escape a `[` with no closing `]` and a `^` that does not open a negated set; then turn `%` and `_`
-# outside sets into `.*` and `.`. The prefix makes matching case-insensitive (Unicode) and lets `%` cross line breaks.
-LIKE_REGEX_FUNCTION = r"""
-CREATE OR REPLACE TEMPORARY FUNCTION croplog_like_regex(term STRING) RETURNS STRING
-RETURN concat('(?ius)',
-  regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(term,
-    '([^\\p{L}\\p{N}%_\\[\\]^-])', '\\\\$1'),
-    '\\[(?![^\\]]*\\])', '\\\\['),
-    '(?<!\\[)\\^', '\\\\^'),
-    '%(?![^\\[]*\\])', '.*'),
-    '_(?![^\\[]*\\])', '.'))
+LIKE_REGEX_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION croplog_like_regex(term STRING) RETURNS STRING RETURN {PATTERN_REGEX_SQL}
 """
 
 LOOKUP_FUNCTION = r"""
@@ -62,6 +61,12 @@ REPORT_VIEWS = {
     "latest_condition_per_plant": lambda t: reports.latest_conditions(t.tended, t.plant),
     "harvest_yield_by_variety": lambda t: reports.harvest_yield(t.harvest, t.plant, t.plant_type),
     "weather_at_visit": lambda t: weather_at_visits(t.tended, t.weather),
+    "plant_life_record": lambda t: seasons.life_records(t.plant, t.plant_type, t.field_location, t.tended,
+                                                        t.care_action, t.harvest),
+    "condition_timeline": lambda t: seasons.condition_spells(t.tended, t.plant),
+    "soil_map": lambda t: seasons.soil_of_cells(t.field_location, t.plant, t.tended, t.soil_condition),
+    "growing_season_report": lambda t: seasons.growing_seasons(t.harvest, t.plant, t.plant_type, t.tended,
+                                                               t.care_action, t.weather),
     "harvests_due": lambda t: reports.harvests_due(t.plant, t.plant_type, t.tended, *HARVEST_WINDOW),
     "harvests_due_with_locations": lambda t: reports.harvests_due_with_locations(
         t.plant, t.plant_type, t.tended, t.field_location, *HARVEST_WINDOW),
@@ -88,6 +93,43 @@ def register_lookup_functions(spark: SparkSession, plant_type: DataFrame) -> Non
     spark.sql(LOOKUP_FUNCTION.format(name="find_type", column="plant_name"))
 
 
+RECORD_FUNCTIONS = (
+    """
+CREATE OR REPLACE TEMPORARY FUNCTION weather_between(first TIMESTAMP_NTZ, final TIMESTAMP_NTZ)
+RETURNS TABLE (weather_id BIGINT, humidity INT, temperature INT, precipitation INT, overcast INT, wind_speed INT,
+               wind_direction STRING, recorded_date TIMESTAMP_NTZ)
+RETURN SELECT * FROM weather WHERE recorded_date BETWEEN first AND final
+""", """
+CREATE OR REPLACE TEMPORARY FUNCTION conditions_between(first TIMESTAMP_NTZ, final TIMESTAMP_NTZ)
+RETURNS TABLE (plant_id BIGINT, recorded_date TIMESTAMP_NTZ, plant_condition STRING)
+RETURN SELECT plant_id, recorded_date, plant_condition FROM tended WHERE recorded_date BETWEEN first AND final
+""", """
+CREATE OR REPLACE TEMPORARY FUNCTION harvests_due(first TIMESTAMP_NTZ, final TIMESTAMP_NTZ)
+RETURNS TABLE (plant_id BIGINT, harvest_date TIMESTAMP_NTZ)
+RETURN SELECT DISTINCT plant_id, harvest_date FROM harvest_forecast WHERE harvest_date BETWEEN first AND final
+""", """
+CREATE OR REPLACE TEMPORARY FUNCTION soil_by_ph(low DOUBLE, high DOUBLE)
+RETURNS TABLE (soil_cond_id BIGINT, recorded_date TIMESTAMP_NTZ, ph DOUBLE, moisture_lvl DOUBLE, nitrogen_lvl DOUBLE,
+               phosphorus_lvl DOUBLE)
+RETURN SELECT soil_cond_id, recorded_date, ph, moisture_lvl, nitrogen_lvl, phosphorus_lvl FROM soil_condition
+WHERE ph BETWEEN low AND high
+""", """
+CREATE OR REPLACE TEMPORARY FUNCTION locations_by_type(term STRING)
+RETURNS TABLE (plant_id BIGINT, field_name STRING, field_column INT, field_row INT, plant_name STRING)
+RETURN SELECT p.plant_id, l.field_name, l.field_column, l.field_row, y.plant_name
+FROM plant p JOIN field_location l ON p.location_id = l.location_id JOIN plant_type y ON p.plant_type_id = y.plant_type_id
+WHERE CASE WHEN term IS NULL OR term = '' THEN y.plant_name IS NOT NULL
+           ELSE coalesce(y.plant_name RLIKE croplog_like_regex(term), false) END
+""")
+
+
+def register_record_functions(tables: CropTables) -> None:
+    """Register the weather, condition, harvest, soil and location lookups over the views of `tables`."""
+    register_views(tables)
+    for definition in (LIKE_REGEX_FUNCTION, *RECORD_FUNCTIONS):
+        tables.spark.sql(definition)
+
+
 LIVE_PLANT_CELLS_SQL = """
 SELECT a.plant_id, a.plant_name, l.field_name, l.field_column, l.field_row
 FROM active_plants a JOIN plant_locations l ON a.plant_id = l.plant_id
@@ -114,3 +156,24 @@ def sql_lookup_function(spark: SparkSession, root: str, breed_pattern: str = "Go
     register_lookup_functions(spark, CropTables(spark, root).plant_type)
     return spark.sql(LOOKUP_CALLS_SQL, args={"breed_pattern": breed_pattern, "breed_term": breed_term,
                                              "name_pattern": name_pattern, "name_term": name_term})
+
+
+RECORD_CALLS_SQL = """
+SELECT 'weather_between' AS call, weather_id AS id, recorded_date AS event_time, CAST(NULL AS STRING) AS detail
+FROM weather_between(:observed_from, :observed_to)
+UNION ALL SELECT 'conditions_between', plant_id, recorded_date, plant_condition
+FROM conditions_between(:observed_from, :observed_to)
+UNION ALL SELECT 'harvests_due', plant_id, harvest_date, NULL FROM harvests_due(:due_from, :due_to)
+UNION ALL SELECT 'soil_by_ph', soil_cond_id, recorded_date, NULL FROM soil_by_ph(:ph_low, :ph_high)
+UNION ALL SELECT 'locations_by_type', plant_id, NULL, plant_name FROM locations_by_type(:name_pattern)
+"""
+
+
+def sql_record_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """The five record lookups called from SQL with the standing reports' parameters, tagged by call."""
+    register_record_functions(CropTables(spark, root))
+    observed_from, observed_to, due_from, due_to = (
+        dt.date.fromisoformat(bound[:10]) for bound in (*OBSERVATION_WINDOW, *HARVEST_WINDOW))
+    return spark.sql(RECORD_CALLS_SQL, args={
+        "observed_from": observed_from, "observed_to": observed_to, "due_from": due_from, "due_to": due_to,
+        "ph_low": PH_RANGE[0], "ph_high": PH_RANGE[1], "name_pattern": LOCATION_PATTERN})

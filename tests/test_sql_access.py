@@ -2,6 +2,7 @@
 
 import pytest
 
+from croplog.functions.patterns import contains_pattern
 from croplog.operators import lookups, reports
 from croplog.plans import sql_access
 from croplog.plans.reference import reference_sql
@@ -9,7 +10,7 @@ from croplog.sources.dataset import CropTables
 from tests.helpers import diff, duck_rows, rows, same_multiset
 
 
-@pytest.mark.parametrize("name", ["sql_over_views", "sql_lookup_function"])
+@pytest.mark.parametrize("name", ["sql_over_views", "sql_lookup_function", "sql_record_lookups"])
 def test_matches_reference_sql(spark, sf01, name):
     got = rows(getattr(sql_access, name)(spark, sf01))
     want = duck_rows(sf01, reference_sql(name))
@@ -35,7 +36,8 @@ def catalogue(spark):
 
 
 TERMS = ["p_um", "p%m", "[o-q]lum", "[^p]lum", "a\\b.c(d)", ".", "(", "x[", "[%]", "^y", "y$", "[x]", "50%",
-         "JALAPEÑO", "ñ", "e%b", "", None, "plum  ", "Plum", " plum"]
+         "JALAPEÑO", "ñ", "e%b", "", None, "plum  ", "Plum", " plum",
+         "x%]", "[[]", "[]", "[^]", "[z-a]", "[^z-a]", "[]x]", "[a-]", "[^^]", "\\E", "[\\]", "[a&&b]", "[x]]"]
 
 
 @pytest.mark.parametrize("exact", [False, True])
@@ -46,3 +48,10 @@ def test_sql_functions_equal_python_lookups(spark, catalogue, exact):
             got = rows(spark.sql(f"SELECT * FROM {fn}(:term, :exact)", args={"term": term, "exact": exact}))
             want = rows(py(catalogue, term, exact=exact))
             assert same_multiset(got, want), (fn, term, exact, got, want)
+
+
+@pytest.mark.parametrize("term, found", [
+    ("x%]", [6]), ("[[]", [6]), ("[]", []), ("[^]", [6]), ("[z-a]", []), ("[^z-a]lum", [1, 2]), ("[]x]]", [6]),
+    ("[a-c]l", [3]), ("[\\]b", [5]), ("[^o]um", [1, 2]), ("k[l-]", []), ("\\b", [5]), ("e%b", [7])])
+def test_patterns_find_these_breeds(spark, catalogue, term, found):
+    assert sorted(r[0] for r in rows(catalogue.where(contains_pattern("plant_breed", term)))) == found
