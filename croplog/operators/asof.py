@@ -5,7 +5,7 @@ carries the last reading forward to each visit (`last(..., ignorenulls)`), so ea
 and no pairs are formed. A visit whose slice has no earlier reading takes the last reading of an earlier slice: the
 readings are reduced to their latest per hour (a partially aggregated `max`), and a running maximum over the hours
 gives, for every hour, the latest reading before it. The records' time span is fixed, so that hourly table is bounded
-(about 24,000 rows for three years) and broadcast after a size check.
+(about 24,000 rows for three years); adaptive execution broadcasts it by its measured size.
 
 Readings are ordered by time, then key, then their values, so equal times are settled the same way on every run: at
 one instant a reading counts as before a visit, and among readings of one instant the larger key (then the larger
@@ -17,12 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from croplog.operators.joins import broadcast_if_bounded
-
 VALUE_COLUMNS = ("humidity", "temperature", "precipitation", "overcast", "wind_speed", "wind_direction")
 
-HOURLY_ROWS_LIMIT = 2_000_000
-
 
 def weather_at_visits(tended: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per visit row: tended_id, plant_id, recorded_date, then the reading's key, values and time
@@ -47,9 +43,7 @@ def weather_at_visits(tended: DataFrame, weather: DataFrame) -> DataFrame:
     hourly = readings.groupBy("slice").agg(F.max("reading").alias("last_in_slice"))
     slices = visits.select("slice").distinct().unionByName(hourly.select("slice")).distinct()
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = broadcast_if_bounded(
-        slices.join(hourly, "slice", "left").select("slice", F.max("last_in_slice").over(before).alias("earlier")),
-        HOURLY_ROWS_LIMIT)
+    carry = slices.join(hourly, "slice", "left").select("slice", F.max("last_in_slice").over(before).alias("earlier"))
 
     chosen = F.coalesce(F.col("latest"), F.col("earlier"))
     return (carried.join(carry, "slice", "left")

@@ -1,4 +1,4 @@
-"""Join helpers: broadcasting only behind a size check, and time-range bounds as timestamp literals."""
+"""Join helpers: time-range bounds as timestamp literals, and which keys a table names."""
 
 from __future__ import annotations
 
@@ -7,18 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The variety catalogue stops growing at about 20,000 rows; a broadcast side is allowed up to this many rows.
-CATALOGUE_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = CATALOGUE_BROADCAST_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only when it has at most `max_rows` rows; otherwise leave the join to the planner,
-    which shuffles both sides. The check reads at most `max_rows + 1` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def timestamp_bound(value: object) -> Column:
     """A range bound as a TIMESTAMP_NTZ literal. Strings such as '2019-12-31' mean midnight; None stays null so that
     a comparison with it matches nothing."""
@@ -37,18 +25,9 @@ def closed_range(column: str | Column, low: Column, high: Column) -> Column:
     return (col >= low) & (col <= high)
 
 
-# Largest key set joined by broadcast when testing which keys a child table names (8 bytes a key).
-KEY_SET_BROADCAST_ROWS = 1_000_000
-
-
-def keys_named_by(child: DataFrame, column: str, keys: DataFrame, key: str = "target",
-                  max_rows: int = KEY_SET_BROADCAST_ROWS) -> DataFrame:
+def keys_named_by(child: DataFrame, column: str, keys: DataFrame, key: str = "target") -> DataFrame:
     """The distinct values of `keys[key]` that some row of `child` names in `column`.
 
-    A small key set (checked) is broadcast, so the child table is only scanned and probed, never shuffled. A large one
-    meets the child's distinct values instead: that aggregation runs map-side first, so a value named by millions of
-    child rows (a hot key) reaches the shuffle once per task."""
-    named = child.select(F.col(column).alias(key))
-    if keys.limit(max_rows + 1).count() <= max_rows:
-        return named.join(F.broadcast(keys.select(key)), key).distinct()
-    return named.distinct().join(keys.select(key), key)
+    The child's values are made distinct first, map-side, so a value named by millions of child rows (a hot key)
+    reaches the shuffle once per task."""
+    return child.select(F.col(column).alias(key)).distinct().join(keys.select(key), key)

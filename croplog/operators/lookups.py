@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from croplog.functions.patterns import contains_pattern, equals_term, name_order
-from croplog.operators.joins import broadcast_if_bounded, closed_range, timestamp_bound
+from croplog.operators.joins import closed_range, timestamp_bound
 from croplog.operators.reports import plant_locations, type_catalog
 
 CATALOGUE_COLUMNS = ("plant_name", "plant_breed", "description")
@@ -52,8 +52,7 @@ def locations_by_type(plant: DataFrame, field_location: DataFrame, plant_type: D
 
     Plant, cell and type keys are unique, so each located plant yields at most one row and no distinct pass is needed.
     """
-    types = broadcast_if_bounded(plant_type.where(contains_pattern("plant_name", term)).select(
-        "plant_type_id", "plant_name"))
+    types = plant_type.where(contains_pattern("plant_name", term)).select("plant_type_id", "plant_name")
     located = plant.select("plant_id", "plant_type_id", "location_id").join(
         field_location.select("location_id", "field_name", "field_column", "field_row"), "location_id")
     return located.join(types, "plant_type_id").select(

@@ -1,8 +1,8 @@
 """The standing reports: live plants, the catalogue, care-event lists, harvest forecasts and plant locations.
 
-Every report is a lazy DataFrame over the tables it is given. Joins to the variety catalogue broadcast it after a size
-check, because the catalogue is bounded; joins to plants, visits and actions are left to the planner, which shuffles
-on the key and splits hot keys (plant 1 takes about a tenth of all visits) under adaptive execution.
+Every report is a lazy DataFrame over the tables it is given. The planner chooses every join from measured sizes: it
+broadcasts small sides such as the variety catalogue, and elsewhere shuffles on the key and splits hot keys (plant 1
+takes about a tenth of all visits) under adaptive execution.
 """
 
 from __future__ import annotations
@@ -11,19 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from croplog.functions.text import standard_condition
-from croplog.operators.joins import broadcast_if_bounded, closed_range, timestamp_bound
+from croplog.operators.joins import closed_range, timestamp_bound
 
 CARE_FLAGS = ("planted", "watered", "fertilized", "depested")
 
 
-def _variety_columns(plant_type: DataFrame, *columns: str) -> DataFrame:
-    return broadcast_if_bounded(plant_type.select("plant_type_id", *columns))
-
-
 def active_plants(plant: DataFrame, plant_type: DataFrame) -> DataFrame:
     """Plants with archived 0 whose type exists, with the type's name, breed and description as stored."""
     live = plant.where(F.col("archived") == 0).select("plant_id", "plant_type_id")
-    types = _variety_columns(plant_type, "plant_name", "plant_breed", "description")
+    types = plant_type.select("plant_type_id", "plant_name", "plant_breed", "description")
     return live.join(types, "plant_type_id").select("plant_id", "plant_name", "plant_breed", "description")
 
 
@@ -52,7 +48,7 @@ def care_events(plant: DataFrame, tended: DataFrame, care_action: DataFrame, pla
     if distinct:
         visits = visits.distinct()
     plants = plant.select("plant_id", "plant_type_id")
-    types = _variety_columns(plant_type, "plant_name", "plant_breed")
+    types = plant_type.select("plant_type_id", "plant_name", "plant_breed")
     return (visits.join(plants, "plant_id")
             .join(types, "plant_type_id", "left")
             .select("plant_id", "plant_name", "plant_breed", "recorded_date", F.lit(True).alias(flag)))
@@ -77,7 +73,7 @@ def planted_events(plant, tended, care_action, plant_type) -> DataFrame:
 
 def plant_days(plant: DataFrame, plant_type: DataFrame) -> DataFrame:
     """(plant_id, days_to_harvest) for every plant; days are null when the type is unknown."""
-    types = _variety_columns(plant_type, "days_to_harvest")
+    types = plant_type.select("plant_type_id", "days_to_harvest")
     return plant.select("plant_id", "plant_type_id").join(types, "plant_type_id", "left").select(
         "plant_id", "days_to_harvest")
 
@@ -205,7 +201,7 @@ def harvest_yield(harvest: DataFrame, plant: DataFrame, plant_type: DataFrame) -
                  .agg(F.count("*").alias("harvests"), F.sum("num_harvest").alias("total_harvest"),
                       F.sum("num_waste").alias("total_waste")))
     typed = per_plant.join(plant.select("plant_id", "plant_type_id"), "plant_id")
-    return (typed.join(_variety_columns(plant_type, "plant_name", "plant_breed"), "plant_type_id")
+    return (typed.join(plant_type.select("plant_type_id", "plant_name", "plant_breed"), "plant_type_id")
             .groupBy("plant_type_id", "plant_name", "plant_breed", "month")
             .agg(F.sum("harvests").alias("harvests"),
                  F.coalesce(F.sum("total_harvest"), F.lit(0)).cast(AMOUNT).alias("total_harvest"),

@@ -30,11 +30,10 @@ def test_condition_notes(spark):
         "DEHYDRATED!!": "DEHYDRATED", "burnt": "BURNT", None: None, "unknown": None, "": None}
 
 
-def test_keys_named_by_both_paths(spark):
+def test_keys_named_by_a_table(spark):
     from croplog.operators.joins import keys_named_by
 
     # Made-up child rows with one hot key.
     child = spark.createDataFrame([(1,)] * 50 + [(2,), (4,), (None,)], "plant_id bigint")
     keys = spark.createDataFrame([(1,), (3,), (4,)], "target bigint")
-    for limit in (0, 10):
-        assert sorted(r.target for r in keys_named_by(child, "plant_id", keys, max_rows=limit).collect()) == [1, 4]
+    assert sorted(r.target for r in keys_named_by(child, "plant_id", keys).collect()) == [1, 4]
