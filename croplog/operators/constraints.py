@@ -7,6 +7,7 @@
     duplicate_key  a key occurs on more than one row (reported once, on the key column)
     too_wide       text without trailing blanks is longer than the column's width (characters, not bytes)
     orphan         a reference names no key of its parent table
+    bad_type       a value can't be read as its column's type (`type_violations`, on the rows as delivered)
 
 Row checks run in one pass over the table. Duplicate keys come from a partially aggregated count per key, so a key
 repeated on millions of rows is counted map-side before any shuffle. Orphans are found on the distinct referenced
@@ -17,27 +18,50 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from croplog.functions.dates import parse_date_text
 from croplog.functions.text import fits
 from croplog.sources.schema import TableSpec
 
 
+def _typed(df: DataFrame, field: T.StructField) -> Column:
+    """A delivered value as the column's type, null where it can't be read. Times may come as date text."""
+    if isinstance(field.dataType, T.TimestampNTZType) and isinstance(df.schema[field.name].dataType, T.StringType):
+        return parse_date_text(field.name)
+    return F.col(field.name).try_cast(field.dataType)
+
+
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's columns in declared order and types; a column the input omits takes its declared default (or
-    null when it has none). A column that is present keeps its values, nulls included."""
+    null when it has none). A column that is present keeps its values, nulls included; a value of the wrong type
+    becomes null, and `type_violations` names it."""
     present = set(df.columns)
     cols = []
     for field in spec.schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(_typed(df, field).alias(field.name))
         else:
             default = spec.defaults.get(field.name)
             cols.append(F.lit(default).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 
+def type_violations(df: DataFrame, spec: TableSpec) -> DataFrame | None:
+    """Delivered values that can't be read as their column's type; None when all types are as declared. In a required
+    column such a value is listed as not_null too, since nothing of it can be stored."""
+    delivered = {f.name: f.dataType for f in df.schema.fields}
+    doubtful = [f for f in spec.schema.fields if delivered.get(f.name, f.dataType) != f.dataType]
+    if not doubtful:
+        return None
+    hits = F.array(*[F.when(F.col(f.name).isNotNull() & _typed(df, f).isNull(), F.lit(f.name)) for f in doubtful])
+    return df.select(
+        F.lit(spec.name).alias("table"), _typed(df, spec.schema[spec.key]).alias("row_key"),
+        F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("column_name"), F.lit("bad_type").alias("rule")).distinct()
+
+
 def _row_rule_checks(spec: TableSpec) -> list:
     checks = []
     for column in spec.required:

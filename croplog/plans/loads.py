@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplog.operators.constraints import conform, highest_key, stored_form, violations
+from croplog.operators.constraints import conform, highest_key, stored_form, type_violations, violations
+from croplog.plans.changes import start_store
 from croplog.session import work_dir
 from croplog.sources.dataset import read_table
 from croplog.sources.schema import RECORD_TABLES, VIOLATION
@@ -36,8 +37,10 @@ def load_tables(spark: SparkSession, store: VersionedStore, inputs: dict[str, Da
     """
     conformed = {name: conform(df, RECORD_TABLES[name]) for name, df in inputs.items()}
     lookup = {**conformed, **(parents or {})}
+    mistyped = [type_violations(df, RECORD_TABLES[name]) for name, df in inputs.items()]
     found = reduce(DataFrame.unionByName,
-                   [violations(df, RECORD_TABLES[name], lookup) for name, df in conformed.items()])
+                   [violations(df, RECORD_TABLES[name], lookup) for name, df in conformed.items()]
+                   + [listed for listed in mistyped if listed is not None])
     staged = store.stage(side_table, found)
     listed = spark.read.schema(VIOLATION).parquet(staged)
     if listed.isEmpty():
@@ -56,6 +59,45 @@ def load_table(spark: SparkSession, store: VersionedStore, name: str, rows: Data
     return load_tables(spark, store, {name: rows}, parents, side_table=f"{name}_violations")
 
 
+def append_rows(spark: SparkSession, store: VersionedStore, name: str, rows: DataFrame,
+                parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Add a delivery of keyed rows to a published table, whole or not at all; returns its faults.
+
+    Besides the rules of a load, no key may occur in the table already (duplicate_key). Earlier rows and their files
+    stay as they are. A refused delivery publishes only the fault list, `<table>_violations`."""
+    spec, side_table = RECORD_TABLES[name], f"{name}_violations"
+    delivered = conform(rows, spec)
+    # An inner join lets the planner broadcast the delivery's keys instead of shuffling the table.
+    taken = (store.read(name, spec.schema).select(spec.key).join(delivered.select(spec.key).distinct(), spec.key)
+             .select(F.lit(name).alias("table"), F.col(spec.key).alias("row_key"), F.lit(spec.key).alias("column_name"),
+                     F.lit("duplicate_key").alias("rule")))
+    found = violations(delivered, spec, parents).unionByName(taken)
+    mistyped = type_violations(rows, spec)
+    if mistyped is not None:
+        found = found.unionByName(mistyped)
+    staged = store.stage(side_table, found.distinct())
+    listed = spark.read.schema(VIOLATION).parquet(staged)
+    if listed.isEmpty():
+        store.publish(append={name: stored_form(delivered, spec)}, adopt={side_table: [staged]},
+                      high_water={name: _keep_highest(store, name, delivered)},
+                      deduplicated={name} if store.is_deduplicated(name) else frozenset())
+    else:
+        store.publish(adopt={side_table: [staged]})
+    return listed
+
+
+def append_faultless_rows(spark: SparkSession, store: VersionedStore, name: str, rows: DataFrame,
+                          parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Offer the whole delivery; if it is refused, offer its faultless rows. Returns the faults of the first offer."""
+    listed = append_rows(spark, store, name, rows, parents)
+    if not listed.isEmpty():
+        key = RECORD_TABLES[name].key
+        faulty = listed.select(F.col("row_key").alias(key)).distinct()
+        delivered = conform(rows, RECORD_TABLES[name])
+        append_rows(spark, store, name, delivered.where(F.col(key).isNotNull()).join(faulty, key, "left_anti"), parents)
+    return listed
+
+
 # Jobs over a data set folder: each loads into a fresh store under the checkpoint root and returns the violations.
 
 def _load_one(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,6 +143,13 @@ def load_tendings(spark: SparkSession, root: str) -> DataFrame:
     return _load_one(spark, root, "tended")
 
 
+def append_weather_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The weather table after a delivery of new readings, which bring their own keys and times as text."""
+    store = start_store(spark, root, "weather")
+    append_faultless_rows(spark, store, "weather", read_table(spark, root, "weather_edits"))
+    return store.read("weather", RECORD_TABLES["weather"].schema)
+
+
 def load_crop_dataset(spark: SparkSession, root: str) -> DataFrame:
     """All nine record tables validated together and published as one version, or none."""
     store = VersionedStore(spark, work_dir(spark, "load_crop_dataset"))

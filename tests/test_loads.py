@@ -69,3 +69,36 @@ def test_dataset_load_is_all_or_nothing(spark, sf001, scratch):
     listed = loads.load_tables(spark, store, {n: spark.read.parquet(f"{sf001}/{n}.parquet") for n in RECORD_TABLES})
     assert listed.count() > 0
     assert store.tables() == ["load_violations"]
+
+
+def test_appended_readings_match_reference_sql(spark, sf01):
+    got = rows(loads.append_weather_readings(spark, sf01))
+    want = duck_rows(sf01, reference_sql("append_weather_readings"))
+    assert same_multiset(got, want), diff(got, want)
+
+
+def test_delivery_is_added_whole_or_refused_with_every_fault(spark, scratch):
+    store = VersionedStore(spark, scratch)
+    t = dt.datetime(2020, 1, 1)
+    loads.load_table(spark, store, "weather", _weather(spark, [(1, 1, 1, 1, 1, 1, "N", t)]))
+    text = "weather_id string, humidity string, temperature int, precipitation int, overcast int, wind_speed int, " \
+           "wind_direction string, recorded_date string"
+    # Made-up deliveries: the first repeats key 1, has a humidity that is no number and a date that does not exist.
+    faulty = spark.createDataFrame([("1", "5", 1, 1, 1, 1, "N", "1/2/2020"), ("7", "wet", 1, 1, 1, 1, "N", "1/2/2020"),
+                                    ("8", "5", 1, 1, 1, 1, "N", "2/30/2020"), ("9", "5", 1, 1, 1, 1, "S", "1/2/2020")], text)
+    found = sorted(r[1:] for r in rows(loads.append_rows(spark, store, "weather", faulty)))
+    assert found == [(1, "weather_id", "duplicate_key"), (7, "humidity", "bad_type"), (7, "humidity", "not_null"),
+                     (8, "recorded_date", "bad_type"), (8, "recorded_date", "not_null")]
+    assert [r[0] for r in rows(store.read("weather"))] == [1] and store.high_water_mark("weather") == 1
+    loads.append_faultless_rows(spark, store, "weather", faulty)
+    assert sorted(rows(store.read("weather"))) == [(1, 1, 1, 1, 1, 1, "N ", t),
+                                                   (9, 5, 1, 1, 1, 1, "S ", dt.datetime(2020, 1, 2))]
+    assert store.high_water_mark("weather") == 9 and store.is_deduplicated("weather")
+
+
+def test_clean_data_set_is_published_as_one_version(spark, scratch):
+    store = VersionedStore(spark, scratch)
+    empty = {name: spark.createDataFrame([], spec.schema) for name, spec in RECORD_TABLES.items()}
+    reading = _weather(spark, [(3, 1, 1, 1, 1, 1, "N", dt.datetime(2020, 1, 1))])
+    assert loads.load_tables(spark, store, {**empty, "weather": reading}).isEmpty()
+    assert store.version() == 1 and set(loads.published_tables(store)) == set(RECORD_TABLES)
