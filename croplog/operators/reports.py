@@ -47,10 +47,13 @@ def care_events(plant: DataFrame, tended: DataFrame, care_action: DataFrame, pla
     visits = _flagged_visits(tended, care_action, flag).select("plant_id", "recorded_date")
     if distinct:
         visits = visits.distinct()
-    plants = plant.select("plant_id", "plant_type_id")
-    types = plant_type.select("plant_type_id", "plant_name", "plant_breed")
-    return (visits.join(plants, "plant_id")
-            .join(types, "plant_type_id", "left")
+    return named_events(visits, plant, plant_type, flag)
+
+
+def named_events(visits: DataFrame, plant: DataFrame, plant_type: DataFrame, flag: str) -> DataFrame:
+    """(plant_id, recorded_date) rows of known plants with the plant's variety name and breed, marked with `flag`."""
+    return (visits.join(plant.select("plant_id", "plant_type_id"), "plant_id")
+            .join(plant_type.select("plant_type_id", "plant_name", "plant_breed"), "plant_type_id", "left")
             .select("plant_id", "plant_name", "plant_breed", "recorded_date", F.lit(True).alias(flag)))
 
 

@@ -88,14 +88,17 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001, scratch):
 def test_watered_stream_equals_batch_after_restart(spark, sf001, scratch):
     src, sink, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     t = {n: read_table(spark, sf001, n) for n in ("plant", "care_action", "plant_type", "tended")}
-    make = lambda: reports.watered_stream(read_stream(spark, src, TENDED.schema, files_per_batch=1), t["plant"],
-                                          t["care_action"], t["plant_type"])
+
+    def run():
+        reports.keep_watered_events(spark, read_stream(spark, src, TENDED.schema, files_per_batch=1), t["plant"],
+                                    t["care_action"], t["plant_type"], sink, ck)
+
     spool(f"{sf001}/tended.parquet", src, 3, 0, 1)
-    reports.append_to_parquet(spark, make(), sink, ck, stateful=True)
+    run()
     spool(f"{sf001}/tended.parquet", src, 3, 1, 3)
-    reports.append_to_parquet(spark, make(), sink, ck, stateful=True)
+    run()
     want = rows(batch_reports.watered_events(t["plant"], t["tended"], t["care_action"], t["plant_type"]))
-    assert same_multiset(rows(spark.read.parquet(sink)), want)
+    assert same_multiset(rows(reports.watered_events(spark, sink)), want)
 
 
 def test_command_stream_equals_whole_batch(spark, sf001, scratch):
