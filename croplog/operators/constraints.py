@@ -16,6 +16,7 @@ values first; only those values go back against the rows, so the hot keys of a c
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,10 @@ from pyspark.sql import types as T
 
 from croplog.functions.dates import parse_date_text
 from croplog.functions.text import fits
-from croplog.sources.schema import TableSpec
+from croplog.sources.schema import VIOLATION, TableSpec
+
+ROW_RULES = ("not_null", "zero_key", "too_wide")
+ALL_RULES = (*ROW_RULES, "duplicate_key", "orphan")
 
 
 def _typed(df: DataFrame, field: T.StructField) -> Column:
@@ -62,20 +66,20 @@ def type_violations(df: DataFrame, spec: TableSpec) -> DataFrame | None:
         F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("column_name"), F.lit("bad_type").alias("rule")).distinct()
 
 
-def _row_rule_checks(spec: TableSpec) -> list:
-    checks = []
-    for column in spec.required:
-        checks.append((F.col(column).isNull(), column, "not_null"))
+def _row_rule_checks(spec: TableSpec, rules: Collection[str]) -> list:
+    checks = [(F.col(column).isNull(), column, "not_null") for column in spec.required]
     checks.append((F.col(spec.key) == 0, spec.key, "zero_key"))
-    for column, width in spec.widths.items():
-        checks.append((~fits(column, width), column, "too_wide"))
-    return checks
+    checks += [(~fits(column, width), column, "too_wide") for column, width in spec.widths.items()]
+    return [check for check in checks if check[2] in rules]
 
 
-def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """not_null, zero_key and too_wide, found in one pass over the rows."""
+def row_violations(df: DataFrame, spec: TableSpec, rules: Collection[str] = ROW_RULES) -> DataFrame | None:
+    """not_null, zero_key and too_wide, found in one pass over the rows; None when no such rule is asked for."""
+    checks = _row_rule_checks(spec, rules)
+    if not checks:
+        return None
     hits = F.array(*[F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-                     for cond, column, rule in _row_rule_checks(spec)])
+                     for cond, column, rule in checks])
     return df.select(F.col(spec.key).alias("row_key"), F.inline(F.filter(hits, lambda h: h.isNotNull())))
 
 
@@ -85,23 +89,36 @@ def duplicate_keys(df: DataFrame, spec: TableSpec) -> DataFrame:
                     F.lit("duplicate_key").alias("rule")))
 
 
-def orphans(df: DataFrame, column: str, parent_keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-null `column` names no value of `parent_keys` (a one-column DataFrame)."""
-    parent = parent_keys.select(F.col(parent_keys.columns[0]).alias(column))
-    missing = df.select(column).where(F.col(column).isNotNull()).distinct().join(parent, column, "left_anti")
-    return (df.select(F.col(key).alias("row_key"), column).join(missing, column, "left_semi")
-            .select("row_key", F.lit(column).alias("column_name"), F.lit("orphan").alias("rule")))
-
-
-def violations(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Every broken rule of `df` under `spec`; references are checked against `parents` as given."""
-    parts = [row_violations(df, spec), duplicate_keys(df, spec)]
-    for ref in spec.references:
-        if parents is None or ref.parent not in parents:
-            raise ValueError(f"{spec.name}.{ref.column} needs parent table {ref.parent!r}")
-        parts.append(orphans(df, ref.column, parents[ref.parent].select(ref.parent_key), spec.key))
-    merged = reduce(DataFrame.unionByName, parts)
-    return merged.select(F.lit(spec.name).alias("table"), "row_key", "column_name", "rule").distinct()
+def orphans(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose non-null reference names no key of its parent table, for all references of the table at once: one
+    pass finds the distinct values referenced, a second one the rows that hold a missing value."""
+    named = df.select(F.col(spec.key).alias("row_key"), F.inline(F.array(*[
+        F.struct(F.lit(ref.column).alias("column_name"), F.col(ref.column).cast("bigint").alias("value"))
+        for ref in spec.references]))).where(F.col("value").isNotNull())
+    known = reduce(DataFrame.unionByName, [
+        parents[ref.parent].select(F.lit(ref.column).alias("column_name"),
+                                   F.col(ref.parent_key).cast("bigint").alias("value")) for ref in spec.references])
+    missing = named.select("column_name", "value").distinct().join(known, ["column_name", "value"], "left_anti")
+    return (named.join(missing, ["column_name", "value"], "left_semi")
+            .select("row_key", "column_name", F.lit("orphan").alias("rule")))
+
+
+def violations(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame] | None = None,
+               rules: Collection[str] = ALL_RULES) -> DataFrame:
+    """Every breach of `rules` in `df` under `spec`; references are checked against `parents` as given."""
+    parts = [row_violations(df, spec, rules)]
+    if "duplicate_key" in rules:
+        parts.append(duplicate_keys(df, spec))
+    if "orphan" in rules and spec.references:
+        for ref in spec.references:
+            if parents is None or ref.parent not in parents:
+                raise ValueError(f"{spec.name}.{ref.column} needs parent table {ref.parent!r}")
+        parts.append(orphans(df, spec, parents))
+    found = [part for part in parts if part is not None]
+    if not found:
+        return df.sparkSession.createDataFrame([], VIOLATION)
+    return (reduce(DataFrame.unionByName, found)
+            .select(F.lit(spec.name).alias("table"), "row_key", "column_name", "rule").distinct())
 
 
 def stored_form(df: DataFrame, spec: TableSpec) -> DataFrame:

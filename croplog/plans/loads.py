@@ -172,9 +172,8 @@ def violation_counts(listed: DataFrame) -> DataFrame:
 def integrity_report(spark: SparkSession, root: str, rules: tuple[str, ...]) -> DataFrame:
     """Violations of the given rules in all nine record tables, each reference checked against its parent as given."""
     inputs = {name: conform(read_table(spark, root, name), RECORD_TABLES[name]) for name in RECORD_TABLES}
-    found = reduce(DataFrame.unionByName,
-                   [violations(df, RECORD_TABLES[name], inputs) for name, df in inputs.items()])
-    return found.where(F.col("rule").isin(*rules))
+    return reduce(DataFrame.unionByName,
+                  [violations(df, RECORD_TABLES[name], inputs, rules) for name, df in inputs.items()])
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
