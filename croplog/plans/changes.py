@@ -13,6 +13,7 @@ rather than ranges of a fixed command count, which would rewrite a large table o
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,37 +31,66 @@ from croplog.sources.store import VersionedStore
 NO_PROGRESS = -1
 # Ranges a batch is cut into when no range size is given.
 DEFAULT_RANGES = 10
+ROUND_OUTCOMES = "round_outcomes"
 
 
 def _outcome_table(table: str) -> str:
     return f"{table}_outcomes"
 
 
-def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
-                progress: dict[str, int] | None, append_outcomes: bool, add_ranks: DataFrame | None = None) -> int:
+def resolve_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
+                  add_ranks: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """The batch's outcomes, the table after it and its new highest key, without publishing anything."""
     table = rules.table
-    schema = RECORD_TABLES[table].schema
-    start = store.read(table, schema)
+    start = store.read(table, RECORD_TABLES[table].schema)
     mark = store.high_water_mark(table)
     if mark is None:
         mark = highest_key(start, rules.key) or 0
+
     def materialize(name: str, df: DataFrame) -> DataFrame:
         return spark.read.parquet(store.stage(f"{table}_{name}", df))
 
     keyed = materialize("commands", keyed_commands(commands, rules, mark, add_ranks))
     resolved = materialize("resolved", resolve(keyed, start, rules, materialize))
     added = resolved.where(F.col("status") == "added").agg(F.max("id")).first()[0]
-    new_mark = max(mark, added or 0)
-    result = outcomes(resolved)
     collapse = rules.collapse_repeats and not store.is_deduplicated(table)
-    store.publish(replace={table: table_after(resolved, start, rules, collapse),
-                           **({} if append_outcomes else {_outcome_table(table): result})},
+    return outcomes(resolved), table_after(resolved, start, rules, collapse), max(mark, added or 0)
+
+
+def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
+                progress: dict[str, int] | None, append_outcomes: bool, add_ranks: DataFrame | None = None) -> int:
+    table = rules.table
+    result, after, new_mark = resolve_batch(spark, store, rules, commands, add_ranks)
+    store.publish(replace={table: after, **({} if append_outcomes else {_outcome_table(table): result})},
                   append={_outcome_table(table): result} if append_outcomes else None,
                   high_water={table: new_mark}, progress=progress,
                   deduplicated={table} if rules.collapse_repeats else frozenset())
     return new_mark
 
 
+def apply_round(spark: SparkSession, store: VersionedStore, commands: dict[str, DataFrame], tended: DataFrame,
+                harvest: DataFrame) -> DataFrame:
+    """Apply variety, plant and weather commands to the whole data set and publish all three tables as one version.
+
+    `commands` holds the commands of `plant_type`, `plant` and `weather`. Varieties change first, judged by the plants
+    as they stood; plants then see the changed catalogue. Returns one outcome row per command of this round (table,
+    seq, id, status, success). A round that fails publishes nothing, and every call applies its commands in full."""
+    type_outcomes, types_after, type_mark = resolve_batch(
+        spark, store, type_rules(store.read("plant", RECORD_TABLES["plant"].schema)), commands["plant_type"])
+    catalogue = store.stage("plant_type", types_after)
+    plants = plant_rules(spark.read.schema(RECORD_TABLES["plant_type"].schema).parquet(catalogue), tended, harvest)
+    plant_outcomes, plants_after, plant_mark = resolve_batch(spark, store, plants, commands["plant"])
+    weather_outcomes, weather_after, weather_mark = resolve_batch(spark, store, weather_rules(), commands["weather"])
+    result = reduce(DataFrame.unionByName, [
+        rows.select(F.lit(table).alias("table"), "seq", "id", "status", "success")
+        for table, rows in (("plant_type", type_outcomes), ("plant", plant_outcomes), ("weather", weather_outcomes))])
+    store.publish(adopt={"plant_type": [catalogue]},
+                  replace={"plant": plants_after, "weather": weather_after, ROUND_OUTCOMES: result},
+                  high_water={"plant_type": type_mark, "plant": plant_mark, "weather": weather_mark},
+                  deduplicated={"weather"})
+    return store.read(ROUND_OUTCOMES)
+
+
 def apply_changes(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame) -> DataFrame:
     """Apply one whole batch; returns its outcome rows (seq, id, status, success, message)."""
     apply_batch(spark, store, rules, commands, progress=None, append_outcomes=False)
@@ -94,10 +124,10 @@ def apply_in_ranges(spark: SparkSession, store: VersionedStore, rules: ChangeRul
     """Apply commands as consecutive ranges of `range_size` commands in seq order, one published version per range.
 
     Without a size the batch is cut into `DEFAULT_RANGES` ranges. Ranges and progress belong to the batch, known by its
-    content: a further batch on the same store is cut and applied anew, the same one again continues. The ranges and each valid add's rank inside its
-    range are fixed on the first run and stored, laid out by range; a later run resumes after the last published
-    range, and each range adds its stored ranks to the highest key the previous range left. At most `max_ranges`
-    ranges run per call. Returns True once every range is applied."""
+    content: a further batch on the same store is cut and applied anew, the same one again continues. The ranges and
+    each valid add's rank inside its range are fixed on the first run and stored, laid out by range; a later run
+    resumes after the last published range, and each range adds its stored ranks to the highest key the previous range
+    left. At most `max_ranges` ranges run per call. Returns True once every range is applied."""
     job = batch_name(commands, rules)
     ranges_table = f"{job}_ranges"
     if not store.has(ranges_table):
@@ -129,12 +159,12 @@ def range_outcomes(store: VersionedStore, table: str) -> DataFrame:
 
 # Jobs over a data set folder -----------------------------------------------------------------------------------------
 
-def start_store(spark: SparkSession, root: str, table: str) -> VersionedStore:
-    """A fresh store whose first version is the data set's table as it is (registered in place, not copied)."""
-    store = VersionedStore(spark, work_dir(spark, f"changes_{table}"))
-    start = read_table(spark, root, table)
-    store.publish(adopt={table: [table_path(root, table)]},
-                  high_water={table: highest_key(start, RECORD_TABLES[table].key) or 0})
+def start_store(spark: SparkSession, root: str, *tables: str) -> VersionedStore:
+    """A fresh store whose first version is the data set's tables as they are (registered in place, not copied)."""
+    store = VersionedStore(spark, work_dir(spark, "-".join(["changes", *tables])))
+    store.publish(adopt={table: [table_path(root, table)] for table in tables},
+                  high_water={table: highest_key(read_table(spark, root, table), RECORD_TABLES[table].key) or 0
+                              for table in tables})
     return store
 
 
@@ -192,10 +222,23 @@ def apply_weather_changes_in_batches(spark: SparkSession, root: str, range_size:
     return range_outcomes(store, "weather")
 
 
-def resume_weather_changes(spark: SparkSession, root: str, range_size: int | None = None) -> DataFrame:
-    """Runs the ranged job one range at a time, as if stopped after every published range, until it is done."""
-    store = start_store(spark, root, "weather")
+def resume_weather_changes(spark: SparkSession, root: str, range_size: int | None = None,
+                           store_root: str | None = None) -> DataFrame:
+    """Finish the ranged weather job of the store at `store_root`, which an earlier run may have left halfway.
+
+    Without a store a new job starts. Each range runs on a newly opened store, as after a stop, so all that is known
+    of earlier ranges comes from what they published."""
+    store_root = store_root or start_store(spark, root, "weather").root
     commands = read_table(spark, root, "weather_edits")
-    while not apply_in_ranges(spark, store, weather_rules(), commands, range_size, max_ranges=1):
+    while not apply_in_ranges(spark, VersionedStore(spark, store_root), weather_rules(), commands, range_size,
+                              max_ranges=1):
         pass
-    return range_outcomes(store, "weather")
+    return range_outcomes(VersionedStore(spark, store_root), "weather")
+
+
+def apply_dataset_changes(spark: SparkSession, root: str) -> DataFrame:
+    """One round of variety, plant and weather commands on the whole data set; returns an outcome per command."""
+    store = start_store(spark, root, "plant_type", "plant", "weather")
+    commands = {"plant_type": "type_edits", "plant": "plant_edits", "weather": "weather_edits"}
+    return apply_round(spark, store, {table: read_table(spark, root, name) for table, name in commands.items()},
+                       read_table(spark, root, "tended"), read_table(spark, root, "harvest"))

@@ -63,6 +63,47 @@ def test_type_batch_equals_sequential(spark, data_set):
     assert len(got_rows) == len(set(got_rows)) and set(got_rows) == want_rows
 
 
+@pytest.mark.parametrize("data_set", SETS)
+def test_round_on_the_whole_data_set_equals_sequential_stages(spark, data_set):
+    root = os.path.join(data_root(), data_set)
+    t = lambda n: read_table(spark, root, n)
+    plants = [tuple(r) for r in t("plant").collect()]
+    want = {}
+    want["plant_type"], types = type_sequential([tuple(r) for r in t("plant_type").collect()], _dicts(t("type_edits")),
+                                                {r.plant_type_id for r in t("plant").collect()})
+    key = t("plant_type").columns.index("plant_type_id")
+    want["plant"], plants_after = plant_sequential(
+        plants, _dicts(t("plant_edits")), {r[key] for r in types},
+        {r[0] for r in t("tended").select("plant_id").collect()},
+        {r[0] for r in t("harvest").select("plant_id").collect()})
+    want["weather"], weather_after = weather_sequential([tuple(r) for r in t("weather").collect()],
+                                                        _dicts(t("weather_edits")))
+    store = changes.start_store(spark, root, "plant_type", "plant", "weather")
+    commands = {"plant_type": t("type_edits"), "plant": t("plant_edits"), "weather": t("weather_edits")}
+    listed = changes.apply_round(spark, store, commands, t("tended"), t("harvest")).collect()
+    got = {table: {r.seq: (r.id, r.status) for r in listed if r.table == table} for table in want}
+    assert got == want and len(listed) == sum(map(len, want.values()))
+    assert store.version() == 2
+    for table, rows in (("plant_type", types), ("plant", plants_after), ("weather", weather_after)):
+        assert {tuple(r) for r in store.read(table).collect()} == rows
+    # The same commands again are a new round: its adds take keys above those of the first.
+    marks = {table: store.high_water_mark(table) for table in want}
+    again = changes.apply_round(spark, store, commands, t("tended"), t("harvest")).collect()
+    assert len(again) == len(listed)
+    assert all(r.id > marks[r.table] for r in again if r.status == "added")
+
+
+def test_job_stopped_halfway_is_finished_from_its_store(spark, sf001):
+    commands = read_table(spark, sf001, "weather_edits")
+    store = changes.start_store(spark, sf001, "weather")
+    assert not changes.apply_in_ranges(spark, store, weather_rules(), commands, 60, max_ranges=1)
+    first = _outcomes(changes.range_outcomes(store, "weather"))
+    finished = changes.resume_weather_changes(spark, sf001, 60, store.root)
+    assert finished.count() == commands.count()
+    assert _outcomes(finished) == _outcomes(changes.apply_weather_changes(spark, sf001))
+    assert first and first.items() <= _outcomes(finished).items()
+
+
 @pytest.mark.parametrize("size", [7, 40])
 def test_ranges_equal_whole_batch(spark, sf001, size):
     whole = _outcomes(changes.apply_weather_changes(spark, sf001))
