@@ -25,8 +25,10 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier, learned from the labelled ones, scores below one half."""
+    """Documents that a classifier, learned from the labelled ones, scores below one half; all, if it learned nothing."""
     model = fit_on_labels(docs, read(spark, sf_dir, "labels"))
+    if not model.weights:
+        return docs
     return docs.where(model.score(docs["text"]) < 0.5)
 
 

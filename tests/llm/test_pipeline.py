@@ -28,3 +28,12 @@ def test_stages(spark, sf01, scratch):
 def test_no_documents(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet").limit(0)
     assert reduce(lambda d, stage: stage[1](spark, d, sf01), corpus_pipeline.STAGES, docs).count() == 0
+
+
+def test_nothing_is_toxic_without_labels(spark, sf001, scratch):
+    for table in ("documents", "labels", "benchmark"):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        (rows.limit(0) if table == "labels" else rows).write.parquet(f"{scratch}/{table}.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == docs.count()
+    assert corpus_pipeline.run(spark, scratch).count() > 0
