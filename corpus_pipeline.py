@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplog.llm.decontamination import benchmark_leaks
-from croplog.llm.exact_duplicates import exact_duplicates
+from croplog.llm.exact_duplicates import exact_duplicates, sha256
 from croplog.llm.mixing import mixed_texts
 from croplog.llm.near_duplicates import near_duplicates
 from croplog.llm.toxicity import fit_on_labels
@@ -33,8 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text: the one with the largest id."""
-    return _without(docs, exact_duplicates(docs).where("id <> keep_id").select("id"))
+    """One document of each text: the one with the largest id, and one row of it if it is repeated."""
+    folder = work_dir(spark, "exact-copies")
+    (exact_duplicates(docs).where("id is not null and group_size > 1").groupBy("id", "keep_id", "digest")
+     .agg(F.count("*").alias("rows")).where("id <> keep_id or rows > 1").write.parquet(f"{folder}/copies"))
+    copies = spark.read.parquet(f"{folder}/copies")
+    # An id may also stand for another text, which stays.
+    same = (docs["doc_id"] == copies["id"]) & (sha256(F.coalesce(docs["text"], F.lit(""))) == copies["digest"])
+    repeated = docs.join(copies.where("id = keep_id"), same).groupBy("id", "digest").agg(
+        F.min(F.struct(*(docs[name] for name in docs.columns))).alias("row"))
+    return docs.join(copies, same, "left_anti").union(repeated.select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -86,19 +86,25 @@ def _slots(spark: SparkSession, sources: DataFrame) -> DataFrame:
     return ranked.where("before < 2 * blocks").select("slot", "source_no", (F.col("before") % F.col("blocks")).alias("block"))
 
 
+def _shuffled(own_id: Column, text: Column) -> Column:
+    """The hash that orders documents: of the id, or of the text where there is none."""
+    return F.xxhash64(own_id, F.when(own_id.isNull(), text))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 block_words: int = 8192) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes, and the pieces of them that the mix takes.
 
-    Documents: id, source, size (words; null text: 0), source_size, target, source_no and `begin`, the document's place
-    in its source. Pieces: slot, source_no, begin (the document's), first_word and n_words; a piece is the part of a
+    Documents: id, source, size (words; null text: 0), digest (of the text), source_size, target, source_no, `begin`, the
+    document's place in its source, and `shuffled`, the hash that orders them. Pieces: slot, source_no, begin (the document's), first_word and n_words; a piece is the part of a
     document that lies in the block of that slot. Blocks have `block_words` words, or a 256th of a small source. No
     block is taken more than twice. The same rows give the same mix.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "mix")
     (docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                 F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                 F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                 F.sha2(F.col(text_col), 256).alias("digest"), _shuffled(F.col(id_col), F.col(text_col)).alias("shuffled"))
      .write.parquet(f"{folder}/sizes"))
     sizes = spark.read.parquet(f"{folder}/sizes")
     source_targets(sizes).withColumn(
@@ -108,9 +114,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     runs = 1 + sizes.count() // ROWS_PER_RUN
     placed = sizes.join(sources, sizes["source"].eqNullSafe(sources["source"])).select(
-        "id", sizes["source"], "size", "source_size", "target", "source_no", "block_words", F.xxhash64("id").alias("shuffled"))
-    _running_total(placed, F.pmod("shuffled", F.lit(runs)), ["shuffled", "id", "size"], F.col("size")).withColumnRenamed(
-        "before", "begin").drop("shuffled").write.parquet(f"{folder}/documents")
+        "id", sizes["source"], "size", "digest", "shuffled", "source_size", "target", "source_no", "block_words")
+    _running_total(placed, F.pmod("shuffled", F.lit(runs)), ["shuffled", "id", "size", "digest"], F.col("size")).withColumnRenamed(
+        "before", "begin").write.parquet(f"{folder}/documents")
     placed = spark.read.parquet(f"{folder}/documents")
 
     last = F.col("begin") + F.col("size")
@@ -137,12 +143,17 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The text of the mix: slot, id, source, first_word, n_words and text, a row for each piece of a document.
 
     Sorted by slot, the rows are the mix in its order. Pieces keep the white space after each word, so the pieces of a
-    document put together are its text. Documents without words have none; without an id they are left out.
+    document put together are its text. Documents without words have none. Each row has pieces of its own, also where
+    rows share an id or have none.
     """
     placed, pieces = mix_sources(docs, id_col, text_col, source_col)
-    wanted = (pieces.join(placed.where("size > 0").select("source_no", "begin", "id"), ["source_no", "begin"])
-              .groupBy("id").agg(F.collect_list(F.struct("slot", "first_word", "n_words")).alias("pieces")))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    taken = pieces.groupBy("source_no", "begin").agg(
+        F.collect_list(F.struct("slot", "first_word", "n_words")).alias("pieces"))
+    wanted = placed.where("size > 0").join(taken, ["source_no", "begin"]).select(
+        "shuffled", "digest", "id", "source", "pieces")
+    # Rows with the same text can all be cut from one of them; the hash only keeps copies with other ids apart.
+    texts = docs.select(_shuffled(F.col(id_col), F.col(text_col)).alias("shuffled"), F.sha2(F.col(text_col), 256).alias("digest"),
+                        F.col(text_col).alias("text")).dropDuplicates(["shuffled", "digest"])
     words = F.regexp_extract_all("text", F.lit(f"(?:^{BLANKS}+)?{WORD}{BLANKS}*"), 0)
 
     def cut(words: Column) -> Column:
@@ -150,5 +161,5 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "").alias("text")))
 
     # The words are bound as the one entry of an array, so that a long text is split once for all its pieces.
-    return (texts.join(wanted, "id").select("id", "source", F.explode(F.transform(F.array(words), cut)[0]).alias("piece"))
+    return (texts.join(wanted, ["shuffled", "digest"]).select("id", "source", F.explode(F.transform(F.array(words), cut)[0]).alias("piece"))
             .select("piece.slot", "id", "source", "piece.first_word", "piece.n_words", "piece.text"))

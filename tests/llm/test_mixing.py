@@ -61,3 +61,16 @@ def test_pieces_put_together_are_the_texts(spark, sf001):
         assert pieces[r.id].setdefault(r.first_word, r.text) == r.text and len(r.text.encode().split()) == r.n_words
     whole = [doc for doc, parts in pieces.items() if "".join(parts[at] for at in sorted(parts)) == texts[doc]]
     assert len(whole) > 0.6 * len(texts)
+
+
+def test_rows_that_share_an_id_or_have_none_keep_their_own_pieces(spark):
+    """Texts made up for the test: each word names its row's text, so pieces of another text would show."""
+    texts = {name: " ".join(f"{name}{i}" for i in range(n)) for name, n in [("a", 300), ("b", 500), ("c", 700), ("d", 400)]}
+    rows = [(1, "a")] * 4 + [(2, "b"), (2, "c"), (None, "d"), (None, "c"), (None, "d")]
+    docs = spark.createDataFrame([(i, texts[name], "x") for i, name in rows], "doc_id long, text string, source string")
+    _, pieces = mix_sources(docs)
+    got = mixed_texts(docs).collect()
+    assert sum(r.n_words for r in got) == pieces.agg(F.sum("n_words")).first()[0]
+    assert {(r.id, r.text[0]) for r in got} == set(rows)
+    for r in got:
+        assert r.text.split() == texts[r.text[0]].split()[r.first_word:r.first_word + r.n_words]

@@ -37,3 +37,13 @@ def test_nothing_is_toxic_without_labels(spark, sf001, scratch):
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == docs.count()
     assert corpus_pipeline.run(spark, scratch).count() > 0
+
+
+def test_one_row_of_each_text_stays(spark, sf001):
+    rows = [(1, "a", "x"), (1, "a", "x"), (1, "b", "x"), (2, "b", "x"), (1, "c", "x"), (3, None, "y"), (3, "", "y"),
+            (None, "a", "x"), (None, "d", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, sf001)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
+        (0, "a"), (0, "d"), (1, "a"), (1, "c"), (2, "b"), (3, "")]
