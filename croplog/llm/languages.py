@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from croplog.llm.words import read
@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 BLANK = ord(" ")
 ONLY_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else BLANK for c in range(256))
 BYTES_AT_ONCE = 2_000_000
+SCORES_AT_ONCE = 16_000_000
 
 # Trigrams, affixes and words have a table of their own each.
 TRIGRAM_BITS, AFFIX_BITS, WORD_BITS = 16, 16, 17
@@ -79,7 +80,16 @@ class Words:
     def scores(self, weights: np.ndarray) -> np.ndarray:
         if not len(self.first):
             return np.zeros((0, weights.shape[1]), np.float32)
-        return np.add.reduceat(weights[self.trigrams], self.first) + weights[self.single].sum(axis=1)
+        # Words are taken in parts, so that many languages need no more memory than a few.
+        out = np.empty((len(self.first), weights.shape[1]), np.float32)
+        size = max(1, SCORES_AT_ONCE // weights.shape[1])
+        cuts = np.unique(np.searchsorted(self.first, np.arange(0, self.first[-1] + 1, size)))
+        ends = np.append(self.first, len(self.trigrams))
+        for low, high in zip(cuts, np.append(cuts[1:], len(self.first))):
+            begin, end = ends[low], ends[high]
+            out[low:high] = (np.add.reduceat(weights[self.trigrams[begin:end]], self.first[low:high] - begin)
+                             + weights[self.single[low:high]].sum(axis=1))
+        return out
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +118,9 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, transitions: np.nd
     follows = np.ones(len(emit), bool)
     follows[begin[lengths[order] > 0]] = False
     at = np.flatnonzero(follows)
-    pairs = before[at - 1][:, :, None] * change * (emit[at] * after[at])[:, None, :]
-    return both, (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0) if len(at) else np.zeros_like(change)
+    left, right = before[at - 1], emit[at] * after[at]
+    total = ((left @ change) * right).sum(axis=1, keepdims=True)
+    return both, change * ((left / total).T @ right)
 
 
 @dataclass
@@ -177,13 +188,25 @@ def _spliced(rows: list, languages: list[str], piece_words: int) -> tuple[list[b
 
 def fit_languages(texts: DataFrame, text_col: str = "text", language_col: str = "lang", key_col: str = "doc_id",
                   most_texts: int = 1200, piece_words: int = 40, steps: int = 30) -> LanguageModel:
-    """Fit on at most `most_texts` rows with a language, those with the smallest hash of `key_col`."""
+    """Fit on at most `most_texts` rows with a language, or one for each language if there are more languages.
+
+    Every language gives equally many, or all it has: those with the smallest hash of `key_col` and text.
+    """
     rows = (texts.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
-            .select(F.xxhash64(key_col).alias("key"), F.col(text_col).alias("text"), F.col(language_col).alias("language")))
-    last = rows.select("key").orderBy("key").limit(most_texts).agg(F.max("key")).first()[0]
-    if last is None:
+            .select(F.xxhash64(key_col, text_col).alias("key"), F.col(text_col).alias("text"),
+                    F.col(language_col).alias("language")))
+    # Hashes spread evenly, so about twice `most_texts` of a frequent language lie below its limit, and at least one.
+    limit = F.greatest(F.col("least").cast("double"), (2.0 * most_texts / F.col("keys") - 0.5) * 2.0**64)
+    limits = (rows.groupBy("language").agg(F.approx_count_distinct("key").alias("keys"), F.min("key").alias("least"))
+              .select("language", limit.alias("limit")).collect())
+    if not limits:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
-    rows = sorted(rows.where(F.col("key") <= last).collect(), key=lambda r: (r.key, r.language, r.text))
+    limits = texts.sparkSession.createDataFrame(limits, "language string, limit double")
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("key"))
+    rows = (rows.join(F.broadcast(limits), "language").where("key <= limit").dropDuplicates(["language", "key"])
+            .withColumn("rank", rank).orderBy("rank", "key", "language").limit(max(most_texts, limits.count()))
+            .select("key", "text", "language").collect())
+    rows.sort(key=lambda r: (r.key, r.language))
     languages = sorted({row.language for row in rows})
     spliced, label = _spliced(rows, languages, piece_words)
     words = Words.of(spliced)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from croplog.llm.languages import Words, document_languages, fit_languages, forward_backward, letters
+from croplog.llm import languages
+from croplog.llm.languages import FEATURES, Words, document_languages, fit_languages, forward_backward, letters
 
 
 def test_forward_backward_sums_over_all_label_sequences():
@@ -53,3 +54,20 @@ def test_mixed_text_and_odd_rows(spark, sf01):
     assert got[:3] == [("und", 0.0)] * 3 and got[3][0] == "en" and 0 < got[3][1] <= 1
     none = fit_languages(docs.limit(0))
     assert tuple(odd.select(none.predict(F.lit("abc"))).first()[0]) == ("und", 0.0)
+
+
+def test_rare_languages_are_learned(spark):
+    """Words made up for the test; one row in 5,000 is in the rare language."""
+    common = spark.range(5000).selectExpr("id AS doc_id", "concat('the house and garden ', id % 7) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([(5001, "zwxq qxzw wqzx", "rare")], "doc_id long, text string, lang string")
+    model = fit_languages(common.union(rare), most_texts=20)
+    assert model.languages == ["en", "rare"]
+    assert rare.select(model.predict(F.col("text")).language).first()[0] == "rare"
+
+
+def test_scores_in_parts(monkeypatch):
+    words = Words.of([letters(t) for t in ("Some words of several lengths", "", "a bc d incomprehensibilities")])
+    weights = np.random.default_rng(2).normal(size=(FEATURES, 3)).astype(np.float32)
+    whole = words.scores(weights)
+    monkeypatch.setattr(languages, "SCORES_AT_ONCE", 12)
+    assert words.scores(weights) == pytest.approx(whole, abs=1e-5)
