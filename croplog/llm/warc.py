@@ -70,7 +70,7 @@ def _record(page: dict, date: str) -> bytes:
 def _write_archive(folder: str, records: Iterator[bytes]) -> tuple[str, int, int]:
     """Write records until the archive is full; the first ones wait until the dictionary is trained on them."""
     first, size = [], 0
-    while size < TRAINING_BYTES and (record := next(records, None)) is not None:
+    while (size < TRAINING_BYTES or len(first) < FEWEST_SAMPLES) and (record := next(records, None)) is not None:
         first.append(record)
         size += len(record)
     path, count, written = f"{folder}/{uuid.uuid4().hex}.warc.zst", 0, 0

@@ -6,6 +6,7 @@ from importlib.resources import files
 import zstandard
 from pyspark.sql import functions as F
 
+from croplog.llm import warc
 from croplog.llm.warc import archived_pages, read_archive, read_archives, write_archives
 from tests.helpers import diff, duck_rows, rows
 
@@ -45,3 +46,10 @@ def test_odd_pages(spark, scratch):
     assert got == {(5, 3, "revisit", size), (None, 3, "revisit", size), (3, None, "response", size),
                    (4, None, "response", 5), (6, None, "response", 0), (7, None, "response", 0)}
     assert read_archives(write_archives(frame.limit(0), scratch + "/none")).collect() == []
+
+
+def test_archives_that_open_with_long_pages_have_a_dictionary(tmp_path, rng):
+    records = [" ".join(str(rng.randrange(5000)) for _ in range(40_000)).encode() for _ in range(25)]
+    path, count, _ = warc._write_archive(str(tmp_path), iter(records))
+    with open(path, "rb") as archive:
+        assert count == 25 and int.from_bytes(archive.read(4), "little") == warc.DICTIONARY_FRAME
