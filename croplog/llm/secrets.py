@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplog.llm.words import read
+from croplog.llm.words import read, running_totals, with_value
 from croplog.session import work_dir
 
 ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -32,18 +32,16 @@ def _found(text: Column, number: int) -> Column:
     """The matches of one kind as (begin, number, end, digest), from the lengths of the matches and of the text between."""
     _, pattern, group = KINDS[number]
     between = F.split(text, pattern, -1)
-    place = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<begin: int, end: int, value: string>>").alias("all"))
-
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["end"] + F.length(pair["before"])
-        end = begin + F.length(pair["hit"])
-        value = F.regexp_extract(pair["hit"], pattern, group)
-        span = F.struct(begin.alias("begin"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("end"), F.concat(done["all"], F.array(span)).alias("all"))
-
     hits = F.arrays_zip(F.slice(between, 1, F.size(between) - 1).alias("before"),
                         F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit"))
-    spans = F.aggregate(hits, place, add, lambda done: done["all"])
+
+    def spans_of(hits: Column) -> Column:
+        ends = running_totals(F.transform(hits, lambda h: F.length(h["before"]) + F.length(h["hit"])))
+        return F.transform(F.arrays_zip(hits.alias("found"), ends.alias("end")), lambda h: F.struct(
+            (h["end"] - F.length(h["found"]["hit"])).cast("int").alias("begin"), h["end"].cast("int").alias("end"),
+            F.regexp_extract(h["found"]["hit"], pattern, group).alias("value")))
+
+    spans = with_value(hits, spans_of)
     if number == 0:
         spans = F.filter(spans, lambda s: F.length(s["value"]) >= SHORTEST_ASSIGNED)
     elif KINDS[number][0] == "key":

@@ -34,7 +34,9 @@ def test_conversations_read_back(spark, sf01):
 
 def test_every_layout_becomes_turns(spark):
     asked = [("user", "Why?"), ("assistant", "So.")]
+    own_roles = {"messages": [{"role": "human", "content": "Why?"}, {"role": "bot", "content": "So."}]}
     records = [
+        (own_roles, [("human", "Why?"), ("bot", "So.")]),
         ({"messages": [{"role": "user", "content": "Why?"}, {"role": "assistant", "content": "So."}], "id": 7}, asked),
         ({"conversations": [{"from": "human", "value": "Why?"}, {"value": "So.", "from": "gpt"}]}, asked),
         ({"turns": [{"speaker": "user", "text": "Why?"}, {"speaker": "bot", "text": "So."}]}, asked),
@@ -53,6 +55,32 @@ def test_every_layout_becomes_turns(spark):
     assert got == {**{i: turns for i, (_, turns) in enumerate(records)}, 98: None, 99: None}
 
 
+def test_records_in_columns_and_json_are_read_alike(spark):
+    """Each layout as a typed column, other columns beside it, and as JSON text."""
+    records = [{"conversations": [{"from": "human", "value": "Why?"}, {"from": "gpt", "value": None}], "n": 1},
+               {"instruction": "Why", "input": "is it?", "output": "So.", "messages": "none"}, {"prompt": "Why?", "n": 2}]
+    types = ["conversations: array<struct<`from`: string, value: string>>, n: int",
+             "instruction: string, input: string, output: string, messages: string", "prompt: string, n: int"]
+    for record, kind in zip(records, types):
+        frame = spark.createDataFrame([(record, json.dumps(record))], f"fields struct<{kind}>, text string")
+        one, other = (canonical_turns(frame, name).select("layout", "turns").first() for name in ("fields", "text"))
+        assert one == other
+
+
+def test_very_long_conversations(spark):
+    """Texts beyond the JSON reader's usual limit, and very many turns."""
+    frame = spark.createDataFrame([(1, 0, "human", 1), (1, 1, "assistant", 25_000_000), (2, 0, "bot", 3)],
+                                  "conv_id long, turn int, role string, n int").withColumn("text", F.expr("repeat('x', n)"))
+    many = spark.range(60_000).selectExpr("3L conv_id", "int(id) turn", "'assistant' role", "1 n", "string(id % 10) text")
+    got = {r.conv_id: r for r in format_conversations(frame.union(many)).collect()}
+    assert got[1].turns_sha256 == digest("human\nx\nassistant\n" + "x" * 25_000_000 + "\n")
+    assert (got[1].loss_chars, got[1].loss_sha256) == (25_000_000, digest("x" * 25_000_000))
+    assert (got[2].turns_sha256, got[2].loss_chars) == (digest("bot\nxxx\n"), 0)
+    assert (got[3].n_turns, got[3].loss_sha256) == (60_000, digest("0123456789" * 6_000))
+    long = spark.range(1).select(F.to_json(F.struct(F.lit("Why?").alias("prompt"), F.expr("repeat('x', 21000000)").alias("completion"))).alias("record"))
+    assert canonical_turns(long).select(F.length(F.col("turns")[1]["text"])).first()[0] == 21_000_000
+
+
 def test_no_text_can_open_or_close_a_turn(spark, rng):
     parts = ["<", "|", "\\", "<|im_end|>", "<|im_start|>", "\n", "im_end", "é😀", "assistant"]
     turns = [[(rng.choice(["user", "assistant", "x\n%25"]), "".join(rng.choice(parts) for _ in range(rng.randrange(9))))

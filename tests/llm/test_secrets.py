@@ -48,3 +48,9 @@ def test_only_keys_of_one_owner_are_added(spark):
     assert [(s.number, s.owners, s.live) for s in got[3]] == [(3, 1, True)]
     assert got[0] == [] and [(s.number, s.repositories, s.live) for s in got[9]] == [(0, 6, False)]
     assert find_secrets(docs.limit(0)).collect() == []
+
+
+def test_very_many_secrets_in_one_text(spark):
+    text = " ".join(f"token = value{i:06d}" for i in range(40_000))
+    (found,) = find_secrets(make_docs(spark, [(1, text)])).collect()
+    assert ",".join(f"assign:{s.begin}:{s.end}" for s in found.secrets) == base_spans(text)
