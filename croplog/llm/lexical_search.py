@@ -211,7 +211,8 @@ def search(index: DataFrame, queries: DataFrame, id_col: str = "item_id", text_c
         likely = (index.select("row", "length", "sketch").mapInArrow(_highest_bounds(shared, k), "query long, row long, bound double")
                   .withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("bound"), "row")))
                   .where(F.col("place") <= k).select("query", "row"))
-        scores = (index.select("row", "length", "text").join(likely, "row").select("query", "text", "length")
+        # No more than `k` rows for each query of the block.
+        scores = (index.select("row", "length", "text").join(F.broadcast(likely), "row").select("query", "text", "length")
                   .mapInArrow(_exact(shared), "query long, score long").groupBy("query").agg(F.min("score"), F.count("*")))
         for query, score, count in scores.collect():
             if count == k:
