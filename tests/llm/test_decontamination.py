@@ -2,26 +2,36 @@
 
 from itertools import combinations
 
-from croplog.llm.decontamination import MASKS, benchmark_leaks, overlap, plain_words
+from croplog.llm.decontamination import MASKS, benchmark_leaks
 from tests.llm.conftest import make_docs
 
 
+def words_of(text):
+    """Runs of letters and digits; a Chinese character or a kana is a word of its own."""
+    spaced = "".join(f" {c} " if "\u3040" <= c <= "\u9fff" else c if c.isalnum() or c == "_" else " " for c in (text or "").lower())
+    return spaced.split()
+
+
+def repeats(item, doc):
+    """Whether some stretch of 12 words, or the whole of a shorter item, agrees in 80 percent; all of one below 8 words."""
+    size = min(12, len(item))
+    needed = len(item) if len(item) < 8 else 0.8 * size
+    return size > 0 and any(sum(a == b for a, b in zip(item[i:i + size], doc[j:j + size])) >= needed
+                            for i in range(len(item) - size + 1) for j in range(len(doc) - size + 1))
+
+
 def by_all_places(docs, items):
-    found = set()
-    for doc_id, text in docs:
-        doc = plain_words((text or "").encode())
-        for item_id, item in items:
-            item = plain_words((item or "").encode())
-            if len(item) >= 8 and any(overlap(item, doc, shift, 0.8) for shift in range(-len(item), len(doc))):
-                found.add((doc_id, item_id))
-    return found
+    docs, items = ([(i, words_of(text)) for i, text in rows] for rows in (docs, items))
+    return {(i, j) for i, doc in docs for j, item in items if repeats(item, doc)}
 
 
 def test_finds_what_all_places_find(spark, rng):
     def text(n):
         return [f"w{rng.randrange(400)}" for _ in range(n)]
 
-    items = [(i, " ".join(text(rng.choice([9, 20, 45])))) for i in range(30)] + [(90, "too short"), (91, None)]
+    items = [(i, " ".join(text(rng.choice([9, 20, 45])))) for i in range(30)] + [(90, "w1, W2!"), (91, None), (92, "w7"),
+                                                                                      (93, "... "), (94, "W1 w2"), (95, "今日は晴れだ"),
+                                                                                      (96, "天気予報によると明日は雨が降る")]
     docs = []
     for doc_id in range(150):
         words = text(rng.choice([0, 5, 60, 200]))
@@ -31,7 +41,9 @@ def test_finds_what_all_places_find(spark, rng):
                 passage[rng.randrange(len(passage))] = "other"
             words[len(words) // 2:len(words) // 2] = passage
         docs.append((doc_id, ", ".join(words).upper() if doc_id % 2 else " ".join(words)))
-    docs += [(500, None), (None, items[1][1]), (501, items[2][1] + " " + items[3][1])]
+    docs += [(500, None), (None, items[1][1]), (501, items[2][1] + " " + items[3][1]),
+             (502, "彼は「今日は晴れだ」と言った"), (503, "天気予報によると昨日は雨が降る"), (504, "今日は w1"), (505, "w2 晴れだ"),
+             (506, "w1 w2 " * 2_000)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     want = by_all_places(docs, items)
     assert len(want) > 40
@@ -39,6 +51,9 @@ def test_finds_what_all_places_find(spark, rng):
         got = benchmark_leaks(make_docs(spark, docs), benchmark, block_words=block_words).collect()
         pairs = {(r.id, r.item_id) for r in got}
         assert len(pairs) == len(got) and pairs == want
+        assert {(502, 95), (503, 96), (506, 90)} <= pairs
+    long_only = benchmark_leaks(make_docs(spark, docs), benchmark, shortest_item=8).collect()
+    assert {(r.id, r.item_id) for r in long_only} == {(i, j) for i, j in want if j not in (90, 92, 94, 95)}
 
 
 def test_masks_fit_between_all_replaced_words():
