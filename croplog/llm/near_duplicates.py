@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from croplog.llm.components import components
-from croplog.llm.words import id_and_text, read, window_hashes, word_hashes
+from croplog.llm.words import id_and_text, likely_among, read, window_hashes, word_hashes
 from croplog.session import work_dir
 
 SHINGLE = 5
@@ -95,8 +95,9 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"id": batch["id"], "shingles": pa.array(
-            [shingle_set(text.as_py()).tobytes() for text in batch["text"]], pa.binary())})
+        sets = [shingle_set(text.as_py()).tobytes() for text in batch["text"]]
+        yield pa.record_batch({"set_digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
+                               "shingles": pa.array(sets, pa.binary())})
 
 
 def _similar(threshold: int):
@@ -144,7 +145,10 @@ def _links_between(threshold: int):
 
 
 class _Matcher:
-    """Confirms links on full shingle sets, which are made again only for the documents that need them."""
+    """Confirms links between classes on full shingle sets, which are made again only for those that need them.
+
+    A class is known by a number of its own, as two texts may share a document's id.
+    """
 
     def __init__(self, docs: DataFrame, classes: DataFrame, threshold: int, folder: str):
         self.docs, self.classes, self.threshold, self.folder = docs, classes, threshold, folder
@@ -154,8 +158,12 @@ class _Matcher:
         return df.sparkSession.read.parquet(f"{self.folder}/{name}")
 
     def _sets_of(self, wanted: DataFrame, name: str) -> DataFrame:
-        return self._written(self.docs.join(wanted.distinct(), "id", "left_semi")
-                             .mapInArrow(_sets, "id long, shingles binary").dropDuplicates(["id"]), name)
+        wanted = self._written(self.classes.join(wanted.distinct(), "id", "left_semi").select("id", "first", "set_digest"),
+                               f"{name}-wanted")
+        documents = wanted.select(F.col("first").alias("id"))
+        return self._written(likely_among(self.docs, F.col("id"), documents).join(documents, "id", "left_semi")
+                             .mapInArrow(_sets, "set_digest binary, shingles binary")
+                             .join(wanted, "set_digest").select("id", "shingles").dropDuplicates(["id"]), name)
 
     def to_centres(self, families: DataFrame) -> DataFrame:
         """Links of each family's members with its centre; most others are seen from size and signature."""
@@ -203,8 +211,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The near-duplicate component of each document: id, n_shingles and component (the smallest id in it).
 
     `threshold` is the least similarity in percent. A document without words has no shingles and stays alone, as does
-    one without an id. Rows that share an id count as one document when their texts are the same; with different texts
-    the id is linked through either.
+    one without an id, whose component is null. Rows that share an id are one document, linked through each of its texts.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "near-duplicates")
@@ -213,8 +220,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
      .write.parquet(f"{folder}/sketches"))
     sketches = spark.read.parquet(f"{folder}/sketches")
     (sketches.where("id is not null and set_digest is not null").groupBy("set_digest")
-     .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-     .write.parquet(f"{folder}/classes"))
+     .agg(F.min("id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+     .withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
     matcher = _Matcher(docs, classes, threshold, folder)
 
@@ -227,12 +234,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     centres = keys.join(shares, "id").groupBy("key").agg(F.max_by("id", F.struct("shares", "id")).alias("centre"))
     keys.join(centres, "key").select("centre", "id").distinct().write.parquet(f"{folder}/families")
     families = spark.read.parquet(f"{folder}/families")
-    first = matcher.to_centres(families)
-    second = matcher.still_apart(families, components(first))
+    found = matcher.to_centres(families)
+    found = found.union(matcher.still_apart(families, components(found)))
 
     copies = (sketches.where("id is not null and set_digest is not null").select("id", "set_digest")
-              .join(classes.select("set_digest", F.col("id").alias("class")), "set_digest"))
-    links = first.union(second).union(copies.where("id <> class").select(F.col("class").alias("a"), F.col("id").alias("b")))
+              .join(classes.select("set_digest", "first"), "set_digest"))
+    links = (found.join(classes.select(F.col("id").alias("a"), F.col("first").alias("one")), "a")
+             .join(classes.select(F.col("id").alias("b"), F.col("first").alias("other")), "b").select("one", "other")
+             .union(copies.select("first", "id")).where("one <> other").toDF("a", "b"))
     return (sketches.select("id", "n_shingles").join(components(links), "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component")))
 

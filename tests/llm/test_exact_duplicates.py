@@ -37,6 +37,16 @@ def test_a_second_delivery_meets_the_first(spark, scratch):
     assert sorted((r.id, r.keep_id, r.group_size) for r in got) == [r for r in expected(TEXTS) if r[0] > 4]
 
 
+def test_contents_of_an_earlier_delivery_are_read_back(spark, scratch):
+    """Both deliveries have a text of the same digest, but not the same bytes."""
+    for name, rows in (("first", [(1, "ab"), (2, "x")]), ("second", [(3, "cd"), (4, "x"), (5, "cd")])):
+        make_docs(spark, rows).write.parquet(f"{scratch}/{name}")
+        found = exact_duplicates(spark.read.parquet(f"{scratch}/{name}"), state_dir=f"{scratch}/state",
+                                 digest=lambda text: F.octet_length(text).cast("string"))
+        got = sorted((r.id, r.keep_id) for r in found.collect())
+    assert got == [(3, 5), (4, 4), (5, 5)]
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     got = exact_duplicates(make_docs(spark, [(1, "x"), (1, "x"), (None, "x"), (None, "y")])).collect()
     assert sorted((r.id or 0, r.keep_id or 0, r.group_size) for r in got) == [(0, 0, 1), (0, 1, 3), (1, 1, 3), (1, 1, 3)]

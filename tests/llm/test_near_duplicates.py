@@ -49,6 +49,14 @@ def test_matches_all_pairs(spark, rng):
     assert len({c for _, c in got.values()}) < len(got)
 
 
+def test_an_id_with_several_texts_is_linked_through_each(spark, rng):
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(100)) for _ in range(4)]
+    near = [text.rsplit(" ", 2)[0] for text in texts]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[2]), (8, near[0]), (3, near[1]), (9, near[2]), (7, texts[3]), (1, near[3])]
+    got = {(r.id, r.component) for r in near_duplicates(make_docs(spark, rows)).collect()}
+    assert got == {(5, 3), (8, 3), (3, 3), (9, 3), (7, 1), (1, 1)}
+
+
 def test_missing_ids_and_empty_table(spark):
     got = near_duplicates(make_docs(spark, [(None, "a b c d e f"), (None, None), (3, "a b c d e f")])).collect()
     assert sorted((r.id or 0, r.component or 0) for r in got) == [(0, 0), (0, 0), (3, 3)]
