@@ -16,12 +16,26 @@ from croplog.llm.exact_duplicates import exact_duplicates, sha256
 from croplog.llm.mixing import mixed_texts
 from croplog.llm.near_duplicates import near_duplicates
 from croplog.llm.toxicity import fit_on_labels
-from croplog.llm.words import read
+from croplog.llm.words import likely_among, read
 from croplog.session import work_dir
 
 
+# Shorter benchmark items also arise by chance.
+SHORTEST_ITEM = 8
+
+
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Rows that are used more than once, computed only once."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected, docs["doc_id"] == rejected["id"], "left_anti")
+    """The documents without the rejected ids; only those that are likely rejected are shuffled."""
+    likely = likely_among(docs, docs["doc_id"], rejected)
+    return (likely_among(docs, docs["doc_id"], rejected, keep=False)
+            .union(likely.join(rejected, likely["doc_id"] == rejected["id"], "left_anti")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,25 +48,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text: the one with the largest id, and one row of it if it is repeated."""
-    folder = work_dir(spark, "exact-copies")
-    (exact_duplicates(docs).where("id is not null and group_size > 1").groupBy("id", "keep_id", "digest")
-     .agg(F.count("*").alias("rows")).where("id <> keep_id or rows > 1").write.parquet(f"{folder}/copies"))
-    copies = spark.read.parquet(f"{folder}/copies")
+    copies = _written(exact_duplicates(docs).where("id is not null and group_size > 1").groupBy("id", "keep_id", "digest")
+                      .agg(F.count("*").alias("rows")).where("id <> keep_id or rows > 1"), "exact-copies")
     # An id may also stand for another text, which stays.
-    same = (docs["doc_id"] == copies["id"]) & (sha256(F.coalesce(docs["text"], F.lit(""))) == copies["digest"])
-    repeated = docs.join(copies.where("id = keep_id"), same).groupBy("id", "digest").agg(
-        F.min(F.struct(*(docs[name] for name in docs.columns))).alias("row"))
-    return docs.join(copies, same, "left_anti").union(repeated.select("row.*"))
+    own_digest = sha256(F.coalesce(docs["text"], F.lit("")))
+    same = (docs["doc_id"] == copies["id"]) & (own_digest == copies["digest"])
+    doubled = copies.where("id = keep_id")
+    repeated = (likely_among(docs, own_digest, doubled.select("digest")).join(doubled, same).groupBy("id", "digest")
+                .agg(F.min(F.struct(*(docs[name] for name in docs.columns))).alias("row")))
+    return (likely_among(docs, docs["doc_id"], copies.select("id"), keep=False)
+            .union(likely_among(docs, docs["doc_id"], copies.select("id")).join(copies, same, "left_anti"))
+            .union(repeated.select("row.*")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("id <> component").select("id"))
+    return _without(docs, _written(near_duplicates(docs).where("id <> component").select("id"), "near-copies"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of the benchmark."""
-    return _without(docs, benchmark_leaks(docs, read(spark, sf_dir, "benchmark")).select("id").distinct())
+    leaks = benchmark_leaks(docs, read(spark, sf_dir, "benchmark"), shortest_item=SHORTEST_ITEM)
+    return _without(docs, _written(leaks.select("id").distinct(), "leaks"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
