@@ -45,3 +45,8 @@ def standard_condition(column: str | Column) -> Column:
     for word, condition in CONDITION_SYNONYMS.items():
         expr = expr.when(letters == word, F.lit(condition))
     return expr
+
+
+def field_label(column: str | Column) -> Column:
+    """A field's name in one form: upper case, no outer blanks, single blanks within."""
+    return F.regexp_replace(F.trim(F.upper(_col(column))), " +", " ")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from croplog.operators import lookups, reports, seasons
+from croplog.operators import fieldwork, intervals, lookups, reports, seasons
 from croplog.operators.asof import weather_at_visits
 from croplog.sources.dataset import CropTables
 
@@ -175,3 +177,23 @@ def soil_map(spark: SparkSession, root: str) -> DataFrame:
 def growing_season_report(spark: SparkSession, root: str) -> DataFrame:
     t = CropTables(spark, root)
     return seasons.growing_seasons(t.harvest, t.plant, t.plant_type, t.tended, t.care_action, t.weather)
+
+
+def frost_in_growing_seasons(spark: SparkSession, root: str, freezing: int = 32) -> DataFrame:
+    t = CropTables(spark, root)
+    return intervals.frost_in_seasons(t.harvest, t.plant, t.tended, t.care_action, t.weather, freezing)
+
+
+def field_work_sessions(spark: SparkSession, root: str, gap: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
+    t = CropTables(spark, root)
+    return fieldwork.work_sessions(t.tended, t.plant, t.field_location, gap)
+
+
+def yield_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return fieldwork.yield_totals(t.harvest, t.plant, t.field_location)
+
+
+def best_plants_by_variety(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    t = CropTables(spark, root)
+    return fieldwork.best_plants(t.harvest, t.plant, k)
