@@ -6,8 +6,8 @@ mark all come from that one materialized result instead of recomputing the joins
 
 Long batches can run as consecutive seq ranges (`apply_in_ranges`); each range publishes its own version and records
 its number as progress, so a rerun after a stop continues after the last published range and no command is applied
-twice or lost. Each range rewrites the changed table once, so by default a batch is cut into a fixed number of ranges
-rather than ranges of a fixed command count, which would rewrite a large table once per few thousand commands.
+twice or lost. A range writes only the rows it changes, beside the table (`read_current` puts them together). The table is
+rewritten once, after the last range.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from croplog.operators.changes import ChangeRules, keyed_commands, outcomes, plant_rules, resolve, table_after, \
-    type_rules, valid_adds, weather_rules
+from croplog.operators.changes import ChangeRules, changed_rows, keyed_commands, outcomes, plant_rules, resolve, \
+    table_after, type_rules, valid_adds, weather_rules, with_changes
 from croplog.operators.constraints import highest_key
 from croplog.operators.keys import rank_by
 from croplog.session import work_dir
@@ -38,11 +38,37 @@ def _outcome_table(table: str) -> str:
     return f"{table}_outcomes"
 
 
-def resolve_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
-                  add_ranks: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
-    """The batch's outcomes, the table after it and its new highest key, without publishing anything."""
+def _changed_table(table: str) -> str:
+    return f"{table}_changed"
+
+
+def read_current(store: VersionedStore, table: str) -> DataFrame:
+    """A record table with the changes of all ranges and micro-batches published so far."""
+    spec = RECORD_TABLES[table]
+    start = store.read(table, spec.schema)
+    if not store.has(_changed_table(table)):
+        return start
+    changed = store.read(_changed_table(table))
+    last = changed.groupBy(spec.key).agg(F.max("step").alias("step"))
+    return with_changes(start, changed.join(last, [spec.key, "step"], "left_semi"), spec.key)
+
+
+def merge_changes(store: VersionedStore, rules: ChangeRules) -> None:
+    """Rewrite the table with the changes that lie beside it, if there are any."""
+    table = rules.table
+    if not store.has(_changed_table(table)) or store.read(_changed_table(table)).isEmpty():
+        return
+    after = read_current(store, table)
+    if rules.collapse_repeats and not store.is_deduplicated(table):
+        after = after.distinct()
+    store.publish(replace={table: after, _changed_table(table): store.read(_changed_table(table)).limit(0)},
+                  deduplicated={table} if rules.collapse_repeats else frozenset())
+
+
+def _resolved_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame, start: DataFrame,
+                    add_ranks: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """The batch's commands with their outcomes, and the highest key after them."""
     table = rules.table
-    start = store.read(table, RECORD_TABLES[table].schema)
     mark = store.high_water_mark(table)
     if mark is None:
         mark = highest_key(start, rules.key) or 0
@@ -53,19 +79,27 @@ def resolve_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules
     keyed = materialize("commands", keyed_commands(commands, rules, mark, add_ranks))
     resolved = materialize("resolved", resolve(keyed, start, rules, materialize))
     added = resolved.where(F.col("status") == "added").agg(F.max("id")).first()[0]
-    collapse = rules.collapse_repeats and not store.is_deduplicated(table)
-    return outcomes(resolved), table_after(resolved, start, rules, collapse), max(mark, added or 0)
+    return resolved, max(mark, added or 0)
 
 
-def apply_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame,
-                progress: dict[str, int] | None, append_outcomes: bool, add_ranks: DataFrame | None = None) -> int:
-    table = rules.table
-    result, after, new_mark = resolve_batch(spark, store, rules, commands, add_ranks)
-    store.publish(replace={table: after, **({} if append_outcomes else {_outcome_table(table): result})},
-                  append={_outcome_table(table): result} if append_outcomes else None,
-                  high_water={table: new_mark}, progress=progress,
-                  deduplicated={table} if rules.collapse_repeats else frozenset())
-    return new_mark
+def resolve_batch(spark: SparkSession, store: VersionedStore, rules: ChangeRules,
+                  commands: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The batch's outcomes, the table after it and its new highest key, without publishing anything."""
+    merge_changes(store, rules)
+    start = store.read(rules.table, RECORD_TABLES[rules.table].schema)
+    resolved, new_mark = _resolved_batch(spark, store, rules, commands, start)
+    collapse = rules.collapse_repeats and not store.is_deduplicated(rules.table)
+    return outcomes(resolved), table_after(resolved, start, rules, collapse), new_mark
+
+
+def apply_step(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame, progress: dict[str, int],
+               add_ranks: DataFrame | None = None) -> None:
+    """Apply one range or micro-batch and publish its outcomes and the rows it changed, beside the table."""
+    start = read_current(store, rules.table)
+    resolved, new_mark = _resolved_batch(spark, store, rules, commands, start, add_ranks)
+    changed = changed_rows(resolved, start, rules).withColumn("step", F.lit(store.version()).cast("bigint"))
+    store.publish(append={_outcome_table(rules.table): outcomes(resolved), _changed_table(rules.table): changed},
+                  high_water={rules.table: new_mark}, progress=progress)
 
 
 def apply_round(spark: SparkSession, store: VersionedStore, commands: dict[str, DataFrame], tended: DataFrame,
@@ -93,8 +127,11 @@ def apply_round(spark: SparkSession, store: VersionedStore, commands: dict[str,
 
 def apply_changes(spark: SparkSession, store: VersionedStore, rules: ChangeRules, commands: DataFrame) -> DataFrame:
     """Apply one whole batch; returns its outcome rows (seq, id, status, success, message)."""
-    apply_batch(spark, store, rules, commands, progress=None, append_outcomes=False)
-    return store.read(_outcome_table(rules.table), OUTCOME)
+    table = rules.table
+    result, after, new_mark = resolve_batch(spark, store, rules, commands)
+    store.publish(replace={table: after, _outcome_table(table): result}, high_water={table: new_mark},
+                  deduplicated={table} if rules.collapse_repeats else frozenset())
+    return store.read(_outcome_table(table), OUTCOME)
 
 
 def command_ranges(commands: DataFrame, rules: ChangeRules, range_size: int) -> DataFrame:
@@ -127,7 +164,7 @@ def apply_in_ranges(spark: SparkSession, store: VersionedStore, rules: ChangeRul
     content: a further batch on the same store is cut and applied anew, the same one again continues. The ranges and
     each valid add's rank inside its range are fixed on the first run and stored, laid out by range; a later run
     resumes after the last published range, and each range adds its stored ranks to the highest key the previous range
-    left. At most `max_ranges` ranges run per call. Returns True once every range is applied."""
+    left. At most `max_ranges` ranges run per call. Returns True once every range is applied and the table rewritten."""
     job = batch_name(commands, rules)
     ranges_table = f"{job}_ranges"
     if not store.has(ranges_table):
@@ -144,9 +181,9 @@ def apply_in_ranges(spark: SparkSession, store: VersionedStore, rules: ChangeRul
         if max_ranges is not None and ran >= max_ranges:
             return False
         batch = ranges.where(F.col("range_id") == range_id).drop("range_id")
-        apply_batch(spark, store, rules, batch.drop("add_rank"), progress={job: range_id}, append_outcomes=True,
-                    add_ranks=batch.select("seq", "add_rank"))
+        apply_step(spark, store, rules, batch.drop("add_rank"), {job: range_id}, batch.select("seq", "add_rank"))
         ran += 1
+    merge_changes(store, rules)
     return True
 
 

@@ -1,8 +1,8 @@
 """Weather change commands arriving on a stream, applied micro-batch by micro-batch.
 
-Every micro-batch is one command batch for `croplog.plans.changes.apply_batch`: it publishes the changed table, the
-outcome rows and the high-water mark as one version, recording the micro-batch id as the progress of this checkpoint. A micro-batch whose id
-is already recorded (it was published, but the stream stopped before its checkpoint commit) is skipped, so a restart
+Every micro-batch is one step for `croplog.plans.changes.apply_step`: it publishes the rows it changed, the outcome rows and
+the high-water mark as one version, recording the micro-batch id as the progress of this checkpoint. The table itself is
+rewritten once the stream has caught up. A micro-batch whose id is already recorded (it was published, but the stream stopped before its checkpoint commit) is skipped, so a restart
 neither repeats nor skips a command. Commands arrive in seq order, so applying micro-batches one after another equals
 applying the whole batch at once.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from croplog.operators.changes import ChangeRules
-from croplog.plans.changes import apply_batch
+from croplog.plans.changes import apply_step, merge_changes
 from croplog.sources.store import VersionedStore
 from croplog.streaming.sources import run_until_caught_up
 
@@ -25,6 +25,7 @@ def apply_stream(spark: SparkSession, commands: DataFrame, store: VersionedStore
         done = store.progress(job)
         if done is not None and done >= batch_id:
             return
-        apply_batch(batch.sparkSession, store, rules, batch, progress={job: batch_id}, append_outcomes=True)
+        apply_step(batch.sparkSession, store, rules, batch, {job: batch_id})
 
     run_until_caught_up(commands.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each))
+    merge_changes(store, rules)

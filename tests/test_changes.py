@@ -104,6 +104,19 @@ def test_job_stopped_halfway_is_finished_from_its_store(spark, sf001):
     assert first and first.items() <= _outcomes(finished).items()
 
 
+def test_a_range_writes_only_what_it_changes(spark, sf01):
+    store = changes.start_store(spark, sf01, "weather")
+    before = store.read("weather")
+    commands = read_table(spark, sf01, "weather_edits").where("seq <= 100")
+    assert not changes.apply_in_ranges(spark, store, weather_rules(), commands, 40, max_ranges=2)
+    assert store.read("weather").inputFiles() == before.inputFiles()
+    assert 0 < store.read("weather_changed").count() <= 80
+    current = changes.read_current(store, "weather")
+    assert changes.apply_in_ranges(spark, store, weather_rules(), commands.where("seq < 0"), 40)
+    merged = store.read("weather")
+    assert merged.count() < before.count() and merged.exceptAll(current.distinct()).count() == 0
+
+
 @pytest.mark.parametrize("size", [7, 40])
 def test_ranges_equal_whole_batch(spark, sf001, size):
     whole = _outcomes(changes.apply_weather_changes(spark, sf001))
