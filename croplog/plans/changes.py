@@ -23,6 +23,7 @@ from croplog.operators.changes import ChangeRules, changed_rows, keyed_commands,
     table_after, type_rules, valid_adds, weather_rules, with_changes
 from croplog.operators.constraints import highest_key
 from croplog.operators.keys import rank_by
+from croplog.operators.versions import version_changes
 from croplog.session import work_dir
 from croplog.sources.dataset import read_table, table_path
 from croplog.sources.schema import OUTCOME, RECORD_TABLES
@@ -273,9 +274,24 @@ def resume_weather_changes(spark: SparkSession, root: str, range_size: int | Non
     return range_outcomes(VersionedStore(spark, store_root), "weather")
 
 
+COMMANDS = {"plant_type": "type_edits", "plant": "plant_edits", "weather": "weather_edits"}
+
+
+def run_dataset_changes(spark: SparkSession, root: str) -> VersionedStore:
+    store = start_store(spark, root, *COMMANDS)
+    apply_round(spark, store, {table: read_table(spark, root, name) for table, name in COMMANDS.items()},
+                read_table(spark, root, "tended"), read_table(spark, root, "harvest"))
+    return store
+
+
 def apply_dataset_changes(spark: SparkSession, root: str) -> DataFrame:
     """One round of variety, plant and weather commands on the whole data set; returns an outcome per command."""
-    store = start_store(spark, root, "plant_type", "plant", "weather")
-    commands = {"plant_type": "type_edits", "plant": "plant_edits", "weather": "weather_edits"}
-    return apply_round(spark, store, {table: read_table(spark, root, name) for table, name in commands.items()},
-                       read_table(spark, root, "tended"), read_table(spark, root, "harvest"))
+    return run_dataset_changes(spark, root).read(ROUND_OUTCOMES)
+
+
+def dataset_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that a round of commands added, removed or replaced, by table and key."""
+    store = run_dataset_changes(spark, root)
+    return reduce(DataFrame.unionByName, [
+        version_changes(read_table(spark, root, table), store.read(table, RECORD_TABLES[table].schema), RECORD_TABLES[table].key)
+        .select(F.lit(table).alias("table"), "row_key", "removed", "added") for table in COMMANDS])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from croplog.operators.constraints import conform, highest_key, stored_form, type_violations, violations
 from croplog.plans.changes import start_store
 from croplog.session import work_dir
-from croplog.sources.dataset import read_table
+from croplog.sources.dataset import read_table, table_path
 from croplog.sources.schema import RECORD_TABLES, VIOLATION
 from croplog.sources.store import VersionedStore
 
@@ -189,7 +189,12 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_types_widths(spark: SparkSession, root: str) -> DataFrame:
-    return integrity_report(spark, root, ("too_wide",))
+    """Values of the wrong type and text longer than its column allows, in the tables as delivered."""
+    delivered = {name: spark.read.parquet(table_path(root, name)) for name in RECORD_TABLES}
+    mistyped = [type_violations(df, RECORD_TABLES[name]) for name, df in delivered.items()]
+    too_wide = [violations(conform(df, RECORD_TABLES[name]), RECORD_TABLES[name], rules=("too_wide",))
+                for name, df in delivered.items()]
+    return reduce(DataFrame.unionByName, [found for found in (*too_wide, *mistyped) if found is not None])
 
 
 def scan_harvest(spark: SparkSession, root: str) -> DataFrame:

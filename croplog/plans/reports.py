@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from croplog.operators import fieldwork, intervals, lookups, reports, seasons
+from croplog.operators import fieldwork, intervals, lookups, periods, reports, seasons
 from croplog.operators.asof import weather_at_visits
+from croplog.session import work_dir
 from croplog.sources.dataset import CropTables
 
 # Default parameters of the standing lookups.
@@ -197,3 +198,12 @@ def yield_totals(spark: SparkSession, root: str) -> DataFrame:
 def best_plants_by_variety(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     t = CropTables(spark, root)
     return fieldwork.best_plants(t.harvest, t.plant, k)
+
+
+def care_and_soil_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Months and years, both from monthly summaries that are stored first."""
+    t = CropTables(spark, root)
+    path = work_dir(spark, "monthly-summaries")
+    periods.monthly_summaries(t.tended, t.soil_condition).write.parquet(path)
+    months = spark.read.parquet(path)
+    return periods.by_period(months, "month").union(periods.by_period(months, "year"))

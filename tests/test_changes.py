@@ -198,3 +198,13 @@ def test_empty_batch_in_ranges_has_no_outcomes(spark, sf001):
     empty = read_table(spark, sf001, "weather_edits").where("seq < 0")
     assert changes.apply_in_ranges(spark, store, weather_rules(), empty)
     assert changes.range_outcomes(store, "weather").count() == 0
+
+
+def test_version_changes_add_up(spark, sf001):
+    """Old rows minus removed plus added give the new rows, and a key that no command names has kept its rows."""
+    found = changes.dataset_version_changes(spark, sf001)
+    totals = {r[0]: r[2] - r[1] for r in found.groupBy("table").sum("removed", "added").collect()}
+    store = changes.run_dataset_changes(spark, sf001)
+    for table in changes.COMMANDS:
+        assert store.read(table).count() == read_table(spark, sf001, table).count() + totals[table]
+        assert totals[table] or found.where(F.col("table") == table).count()

@@ -4,6 +4,9 @@ import datetime as dt
 
 from croplog.operators.fieldwork import best_plants, work_sessions, yield_totals
 from croplog.operators.intervals import frost_in_seasons, overlapping
+from croplog.operators.versions import version_changes
+from croplog.plans import reports as jobs
+from croplog.sources.dataset import read_table
 from tests.helpers import rows, same_multiset
 
 START = dt.date(2020, 1, 1)
@@ -67,3 +70,32 @@ def test_totals_tell_unknown_from_all(spark):
     assert found[True, True, True, 5, "NORTH", day(0)] == (2, 0.3, 1.5)
     assert len(found) == 15
     assert rows(best_plants(harvest, plant, 1)) == [(5, 1, 1, 2, 0.3)]
+
+
+def test_versions_are_compared_row_by_row(spark):
+    old = [(1, "a"), (1, "a"), (2, None), (3, "x"), (3, "y"), (4, "same"), (None, "n")]
+    new = [(1, "a"), (2, None), (3, "x "), (3, "y"), (4, "same"), (5, "new"), (5, "new")]
+    schema = "id int, text string"
+    found = version_changes(spark.createDataFrame(old, schema), spark.createDataFrame(new, "id int, text string"), "id")
+    assert same_multiset(rows(found), [(1, 1, 0), (3, 1, 1), (5, 0, 2), (None, 1, 0)])
+
+
+def test_merged_sketches_stay_within_their_error(spark, sf01):
+    visited, acidity = {}, {}
+    for r in read_table(spark, sf01, "tended").select("plant_id", "recorded_date").collect():
+        for period, start in (("month", r[1].date().replace(day=1)), ("year", r[1].date().replace(day=1, month=1))):
+            visited.setdefault((period, start), set()).add(r[0])
+    for r in read_table(spark, sf01, "soil_condition").select("ph", "recorded_date").collect():
+        for period, start in (("month", r[1].date().replace(day=1)), ("year", r[1].date().replace(day=1, month=1))):
+            acidity.setdefault((period, start), []).extend([] if r[0] is None else [r[0]])
+    found = {(r.period, r.period_start): r for r in jobs.care_and_soil_by_period(spark, sf01).collect()}
+    assert found.keys() == visited.keys() | acidity.keys() and len(found) > 30
+    for key, r in found.items():
+        plants, values = len(visited.get(key, ())), sorted(acidity.get(key, []))
+        assert abs(r.plants - plants) <= 0.05 * plants
+        for percent, value in ((10, r.ph_low), (50, r.ph_median), (90, r.ph_high)):
+            if not values:
+                assert value is None
+                continue
+            place, allowed = -(-percent * len(values) // 100) - 1, max(1, len(values) // 100)
+            assert value in values[max(0, place - allowed):place + allowed + 1], (key, percent)

@@ -1,12 +1,15 @@
 """Validated loads: violation lists against reference SQL, publishing only clean data, and defaults."""
 
 import datetime as dt
+from shutil import copytree
 
 import pytest
+from pyspark.sql import functions as F
 
 from croplog.operators.constraints import conform, violations
 from croplog.plans import loads
 from croplog.plans.reference import reference_names, reference_sql
+from croplog.sources.dataset import read_table
 from croplog.sources.schema import PLANT_TYPE, RECORD_TABLES, WEATHER
 from croplog.sources.store import VersionedStore
 from tests.helpers import diff, duck_rows, rows, same_multiset
@@ -102,3 +105,13 @@ def test_clean_data_set_is_published_as_one_version(spark, scratch):
     reading = _weather(spark, [(3, 1, 1, 1, 1, 1, "N", dt.datetime(2020, 1, 1))])
     assert loads.load_tables(spark, store, {**empty, "weather": reading}).isEmpty()
     assert store.version() == 1 and set(loads.published_tables(store)) == set(RECORD_TABLES)
+
+
+def test_type_report_lists_values_of_the_wrong_type(spark, sf001, scratch):
+    root = f"{scratch}/data"
+    copytree(sf001, root, ignore=lambda folder, names: [n for n in names if n == "weather.parquet"])
+    # Made-up readings whose temperature came as text.
+    weather = read_table(spark, sf001, "weather").limit(3).withColumn("weather_id", F.lit(7).cast("bigint"))
+    weather.withColumn("temperature", F.lit("warm")).write.parquet(f"{root}/weather.parquet")
+    faults = loads.check_types_widths(spark, root).where("table = 'weather' and rule = 'bad_type'").collect()
+    assert [tuple(r) for r in faults] == [("weather", 7, "temperature", "bad_type")]
