@@ -6,7 +6,9 @@ each period it touches, and a pair is kept in the period where the later of the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from croplog.operators.seasons import LATEST, up_to
@@ -39,14 +41,18 @@ def overlapping(left: DataFrame, right: DataFrame, left_range: tuple[str, str],
 def frost_spells(weather: DataFrame, freezing: int) -> DataFrame:
     """The longest runs of consecutive days with a reading at or below `freezing`: first day, last day, and each day's low.
 
-    There is at most one row for each recorded day, however many readings it has."""
+    Readings are reduced to one row for each frost day, which the recorded time span bounds, before these are put in order.
+    The few spells then go to the tasks that hold the seasons, so those are not shuffled for them."""
     days = (weather.where(F.col("temperature") <= freezing).groupBy(F.to_date("recorded_date").alias("day"))
-            .agg(F.min("temperature").alias("low")))
-    # Consecutive days lie equally far from their place in the list of all frost days.
-    placed = days.withColumn("run", _day_number(F.col("day")) - F.row_number().over(Window.orderBy("day")))
-    lows = F.transform(F.array_sort(F.collect_list(F.struct("day", "low"))), lambda entry: entry["low"])
-    return placed.groupBy("run").agg(F.min("day").alias("spell_start"), F.max("day").alias("spell_end"),
-                                     lows.alias("lows")).drop("run")
+            .agg(F.min("temperature").alias("low")).where("day is not null"))
+    spells: list[tuple[dt.date, dt.date, list[int]]] = []
+    for day, low in sorted(map(tuple, days.collect())):
+        if spells and day - spells[-1][1] == dt.timedelta(days=1):
+            first, _, lows = spells.pop()
+            spells.append((first, day, [*lows, low]))
+        else:
+            spells.append((day, day, [low]))
+    return weather.sparkSession.createDataFrame(spells, "spell_start date, spell_end date, lows array<int>")
 
 
 def frost_in_seasons(harvest: DataFrame, plant: DataFrame, tended: DataFrame, care_action: DataFrame, weather: DataFrame,
