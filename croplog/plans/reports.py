@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from croplog.operators import fieldwork, intervals, lookups, periods, reports, seasons
+from croplog.operators import fieldwork, intervals, lookups, periods, reports, seasons, successions
 from croplog.operators.asof import weather_at_visits
 from croplog.session import work_dir
 from croplog.sources.dataset import CropTables
@@ -180,6 +180,16 @@ def growing_season_report(spark: SparkSession, root: str) -> DataFrame:
     return seasons.growing_seasons(t.harvest, t.plant, t.plant_type, t.tended, t.care_action, t.weather)
 
 
+def crop_rotation(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return successions.crop_rotation(t.tended, t.care_action, t.plant, t.plant_type, t.field_location)
+
+
+def care_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    t = CropTables(spark, root)
+    return successions.care_outcomes(t.tended, t.care_action, t.plant)
+
+
 def frost_in_growing_seasons(spark: SparkSession, root: str, freezing: int = 32) -> DataFrame:
     t = CropTables(spark, root)
     return intervals.frost_in_seasons(t.harvest, t.plant, t.tended, t.care_action, t.weather, freezing)

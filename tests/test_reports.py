@@ -10,8 +10,8 @@ from croplog.plans import reports as jobs
 from croplog.plans.reference import reference_names, reference_sql
 from tests.helpers import diff, duck_rows, rows, same_multiset
 
-# The season reports add up doubles and are compared in test_seasons.
-SEASON_JOBS = {"plant_life_record", "condition_timeline", "soil_map", "growing_season_report"}
+# These reports hold sums or means of doubles and are compared, rounded, in test_seasons and test_successions.
+SEASON_JOBS = {"plant_life_record", "condition_timeline", "soil_map", "growing_season_report", "care_outcomes"}
 REPORT_JOBS = [n for n in reference_names() if hasattr(jobs, n) and n not in SEASON_JOBS]
 OTHER_JOBS = [n for n in reference_names() if not hasattr(jobs, n) and n in ("load_text_dates", "write_roundtrip", "load_generated_keys")]
 
