@@ -13,7 +13,8 @@ threshold. ASCII capitals count as small letters, and a document of fewer than f
    with the same centre are a family, so two documents with a common key are in a common family. Each is compared with
    the centre, which joins large groups in linear time.
 4. The rest. Where a family still has several components, the documents outside the largest are compared with the whole
-   family, in blocks of bounded size. Only links leave a block, never the pairs that were compared.
+   family, in blocks of bounded size: first by signature, which takes 120 bytes, then those that are close to one in
+   another component by shingle set. Only documents and links leave a block, never the pairs that were compared.
 
 Links are confirmed on the full shingle sets, and the confirmed links make the components.
 """
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -37,6 +38,8 @@ CHUNKS, CHUNK_VALUES = 12, 5
 VALUES = CHUNKS * CHUNK_VALUES
 MOST_DIFFERENCES = 2 * CHUNKS - 1
 
+# Most documents in one comparison: of signatures, then of whole shingle sets.
+BLOCK_SIGNATURES = 2000
 BLOCK_QUERIES, BLOCK_MEMBERS = 400, 2000
 
 _RANDOM = np.random.default_rng(20240501)
@@ -120,6 +123,25 @@ def _differences() -> Column:
                            != F.substr("right_signature", i * 2 + 1, F.lit(2))))
 
 
+def _close_in_block(threshold: int):
+    """The members and queries of one block that may be linked with one of another component, by size and signature."""
+    def close(block: pa.Table) -> pa.Table:
+        query, component = block["is_query"].to_numpy(), block["component"].to_numpy()
+        sizes = block["n_shingles"].to_numpy()
+        values = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
+        queries = np.flatnonzero(query)
+        their_values, their_sizes, their_component = values[queries], sizes[queries], component[queries]
+        near = np.zeros(len(query), bool)
+        for member in np.flatnonzero(~query):
+            hit = ((np.count_nonzero(their_values != values[member], axis=1) <= MOST_DIFFERENCES)
+                   & (100 * np.minimum(their_sizes, sizes[member]) >= threshold * np.maximum(their_sizes, sizes[member]))
+                   & (their_component != component[member]))
+            near[queries[hit]] = True
+            near[member] = hit.any()
+        return block.select(["centre", "id"]).filter(pa.array(near))
+    return close
+
+
 def _links_between(threshold: int):
     """Links between the queries and the members of one block, by counting shared shingles, one member at a time."""
     def links(block: pa.Table) -> pa.Table:
@@ -181,20 +203,18 @@ class _Matcher:
                              .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left_set")), "a")
                              .mapInArrow(_similar(self.threshold), "a long, b long"), "links")
 
-    def still_apart(self, families: DataFrame, found: DataFrame) -> DataFrame:
-        """Links between the components of each family that has several.
+    def _in_blocks(self, placed: DataFrame, payload: DataFrame, block_queries: int, block_members: int) -> GroupedData:
+        """The members of each family that has several components, with their `payload`, in blocks of bounded size.
 
-        All members outside the family's largest component are compared with all its members, in blocks of bounded size.
+        The blocks bring all members outside the family's largest component, the queries, together with all its members.
         """
-        placed = families.join(found, "id", "left").select("centre", "id", F.coalesce("component", "id").alias("component"))
         parts = placed.groupBy("centre", "component").agg(F.count("*").alias("n"))
         largest = (parts.groupBy("centre").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("members"),
                                                F.count("*").alias("parts")).where("parts > 1")
                    .select("centre", F.col("most.component").alias("largest"),
-                           F.ceil(F.col("members") / BLOCK_MEMBERS).alias("member_blocks"),
-                           F.ceil((F.col("members") - F.col("most.n")) / BLOCK_QUERIES).alias("query_blocks")))
-        apart = self._written(placed.join(largest, "centre"), "apart")
-        sets = self._sets_of(apart.select("id"), "sets-apart")
+                           F.ceil(F.col("members") / block_members).alias("member_blocks"),
+                           F.ceil((F.col("members") - F.col("most.n")) / block_queries).alias("query_blocks")))
+        apart = placed.join(largest, "centre")
         own_block = F.xxhash64("id")
         members = apart.select("centre", "id", "component", F.lit(False).alias("is_query"),
                                F.pmod(own_block, "member_blocks").alias("member_block"),
@@ -203,7 +223,20 @@ class _Matcher:
             "centre", "id", "component", F.lit(True).alias("is_query"),
             F.explode(F.sequence(F.lit(0), F.col("member_blocks") - 1)).alias("member_block"),
             F.pmod(own_block, "query_blocks").alias("query_block"))
-        return self._written(members.unionByName(queries).join(sets, "id").groupBy("centre", "member_block", "query_block")
+        return members.unionByName(queries).join(payload, "id").groupBy("centre", "member_block", "query_block")
+
+    def still_apart(self, families: DataFrame, found: DataFrame) -> DataFrame:
+        """Links between the components of each family that has several.
+
+        Signatures show which documents are close to one in another component; only their shingle sets are compared.
+        """
+        placed = self._written(families.join(found, "id", "left")
+                               .select("centre", "id", F.coalesce("component", "id").alias("component")), "placed")
+        signatures = self.classes.select("id", "n_shingles", "signature")
+        close = self._written(self._in_blocks(placed, signatures, BLOCK_SIGNATURES, BLOCK_SIGNATURES)
+                              .applyInArrow(_close_in_block(self.threshold), "centre long, id long").distinct(), "close")
+        sets = self._sets_of(close.select("id"), "sets-apart")
+        return self._written(self._in_blocks(placed.join(close, ["centre", "id"], "left_semi"), sets, BLOCK_QUERIES, BLOCK_MEMBERS)
                              .applyInArrow(_links_between(self.threshold), "a long, b long"), "links-apart")
 
 

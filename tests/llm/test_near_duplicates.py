@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from croplog.llm import near_duplicates as module
 from croplog.llm.components import components
 from croplog.llm.near_duplicates import MOST_DIFFERENCES, VALUES, index_keys, near_duplicates
 from tests.llm.conftest import make_docs
@@ -49,6 +50,21 @@ def test_matches_all_pairs(spark, rng):
     assert len({c for _, c in got.values()}) < len(got)
 
 
+def test_documents_from_one_template(spark, rng, monkeypatch):
+    """They share half of their text and many index keys, but only a few are linked; found across many small blocks."""
+    monkeypatch.setattr(module, "BLOCK_SIGNATURES", 30)
+    monkeypatch.setattr(module, "BLOCK_QUERIES", 5)
+    monkeypatch.setattr(module, "BLOCK_MEMBERS", 8)
+    template = [str(i) for i in range(120)]
+    rows = [(i, " ".join(template + [str(rng.randrange(10**6)) for _ in range(60)])) for i in range(100, 300)]
+    rows += [(i - 100, text.rsplit(" ", cut)[0]) for cut, (i, text) in enumerate(rows[::8], start=1)]
+    sets = {i: shingles(text) for i, text in rows}
+    pairs = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    got = {r.id: r.component for r in near_duplicates(make_docs(spark, rows), threshold=85).collect()}
+    assert got == smallest_reachable(sets, pairs)
+    assert 150 < len(set(got.values())) < len(got)
+
+
 def test_an_id_with_several_texts_is_linked_through_each(spark, rng):
     texts = [" ".join(str(rng.randrange(10**6)) for _ in range(100)) for _ in range(4)]
     near = [text.rsplit(" ", 2)[0] for text in texts]
