@@ -13,8 +13,9 @@ threshold. ASCII capitals count as small letters, and a document of fewer than f
    with the same centre are a family, so two documents with a common key are in a common family. Each is compared with
    the centre, which joins large groups in linear time.
 4. The rest. Where a family still has several components, the documents outside the largest are compared with the whole
-   family, in blocks of bounded size: first by signature, which takes 120 bytes, then those that are close to one in
-   another component by shingle set. Only documents and links leave a block, never the pairs that were compared.
+   family, in blocks of bounded size: first by one byte from each of 240 bins of their shingles, which tells a similarity
+   of 0.5 from 0.8, then those that are close to one in another component by shingle set. Only documents and links leave
+   a block, never the pairs that were compared.
 
 Links are confirmed on the full shingle sets, and the confirmed links make the components.
 """
@@ -38,8 +39,12 @@ CHUNKS, CHUNK_VALUES = 12, 5
 VALUES = CHUNKS * CHUNK_VALUES
 MOST_DIFFERENCES = 2 * CHUNKS - 1
 
-# Most documents in one comparison: of signatures, then of whole shingle sets.
-BLOCK_SIGNATURES = 2000
+# At most 255, so that a byte can count differences.
+BINS = 240
+BIN_EDGES = np.arange(BINS, dtype=np.uint64) * np.uint64(2**64 // BINS)
+
+# Most documents in one comparison: by bins, then by whole shingle sets.
+BLOCK_BINS = 2000
 BLOCK_QUERIES, BLOCK_MEMBERS = 400, 2000
 
 _RANDOM = np.random.default_rng(20240501)
@@ -123,18 +128,41 @@ def _differences() -> Column:
                            != F.substr("right_signature", i * 2 + 1, F.lit(2))))
 
 
+def bin_values(shingles: np.ndarray) -> np.ndarray:
+    """One byte of the smallest shingle in each of 240 equal ranges of the hash values, 0 where a range has none."""
+    begin = np.searchsorted(shingles, BIN_EDGES)
+    filled = begin < np.append(begin[1:], len(shingles))
+    values = np.zeros(BINS, np.uint8)
+    values[filled] = shingles[begin[filled]] % np.uint64(255) + np.uint64(1)
+    return values
+
+
+def most_bin_differences(filled: np.ndarray, threshold: int) -> np.ndarray:
+    """In how many bins two sets may differ that reach the threshold, five standard deviations above the mean.
+
+    `filled` is the larger number of filled bins of the two."""
+    either = np.minimum(BINS, 100 * filled / threshold)
+    return either * (1 - threshold / 100) + 5 * np.sqrt(either * threshold / 100 * (1 - threshold / 100))
+
+
+def _bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bins = [bin_values(np.frombuffer(x.as_py(), np.uint64)).tobytes() for x in batch["shingles"]]
+        yield pa.record_batch({"id": batch["id"], "bins": pa.array(bins, pa.binary())})
+
+
 def _close_in_block(threshold: int):
-    """The members and queries of one block that may be linked with one of another component, by size and signature."""
+    """The members and queries of one block that are close to one of another component, by their bins."""
     def close(block: pa.Table) -> pa.Table:
         query, component = block["is_query"].to_numpy(), block["component"].to_numpy()
-        sizes = block["n_shingles"].to_numpy()
-        values = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
+        bins = np.frombuffer(b"".join(block["bins"].to_pylist()), np.uint8).reshape(-1, BINS)
+        filled = np.count_nonzero(bins, axis=1)
         queries = np.flatnonzero(query)
-        their_values, their_sizes, their_component = values[queries], sizes[queries], component[queries]
+        their_bins, their_filled, their_component = bins[queries].T.copy(), filled[queries], component[queries]
         near = np.zeros(len(query), bool)
         for member in np.flatnonzero(~query):
-            hit = ((np.count_nonzero(their_values != values[member], axis=1) <= MOST_DIFFERENCES)
-                   & (100 * np.minimum(their_sizes, sizes[member]) >= threshold * np.maximum(their_sizes, sizes[member]))
+            differences = (their_bins != bins[member][:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            hit = ((differences <= most_bin_differences(np.maximum(their_filled, filled[member]), threshold))
                    & (their_component != component[member]))
             near[queries[hit]] = True
             near[member] = hit.any()
@@ -228,14 +256,15 @@ class _Matcher:
     def still_apart(self, families: DataFrame, found: DataFrame) -> DataFrame:
         """Links between the components of each family that has several.
 
-        Signatures show which documents are close to one in another component; only their shingle sets are compared.
+        Their bins show which documents are close to one in another component; only those are compared by shingle set.
         """
-        placed = self._written(families.join(found, "id", "left")
-                               .select("centre", "id", F.coalesce("component", "id").alias("component")), "placed")
-        signatures = self.classes.select("id", "n_shingles", "signature")
-        close = self._written(self._in_blocks(placed, signatures, BLOCK_SIGNATURES, BLOCK_SIGNATURES)
+        placed = families.join(found, "id", "left").select("centre", "id", F.coalesce("component", "id").alias("component"))
+        several = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        placed = self._written(placed.join(several, "centre", "left_semi"), "apart")
+        sets = self._sets_of(placed.select("id"), "sets-apart")
+        bins = sets.mapInArrow(_bins, "id long, bins binary")
+        close = self._written(self._in_blocks(placed, bins, BLOCK_BINS, BLOCK_BINS)
                               .applyInArrow(_close_in_block(self.threshold), "centre long, id long").distinct(), "close")
-        sets = self._sets_of(close.select("id"), "sets-apart")
         return self._written(self._in_blocks(placed.join(close, ["centre", "id"], "left_semi"), sets, BLOCK_QUERIES, BLOCK_MEMBERS)
                              .applyInArrow(_links_between(self.threshold), "a long, b long"), "links-apart")
 

@@ -52,7 +52,7 @@ def test_matches_all_pairs(spark, rng):
 
 def test_documents_from_one_template(spark, rng, monkeypatch):
     """They share half of their text and many index keys, but only a few are linked; found across many small blocks."""
-    monkeypatch.setattr(module, "BLOCK_SIGNATURES", 30)
+    monkeypatch.setattr(module, "BLOCK_BINS", 30)
     monkeypatch.setattr(module, "BLOCK_QUERIES", 5)
     monkeypatch.setattr(module, "BLOCK_MEMBERS", 8)
     template = [str(i) for i in range(120)]
@@ -88,6 +88,25 @@ def test_signatures_within_the_distance_always_share_a_key():
         assert np.intersect1d(index_keys(one), index_keys(other)).size
 
 
+def test_bins_keep_similar_sets_and_part_others():
+    random = np.random.default_rng(5)
+    for size in (1, 7, 60, 300, 5000):
+        for threshold, similar in ((80, True), (85, True), (80, False)):
+            for _ in range(40):
+                shared = size * threshold // 100 if similar else size // 2
+                values = random.integers(0, 2**64, size, np.uint64)
+                first = (size - shared) // 2
+                one, other = np.sort(values[first:]), np.sort(np.concatenate([values[:first], values[size - shared:]]))
+                a, b = module.bin_values(one), module.bin_values(other)
+                filled = max(np.count_nonzero(a), np.count_nonzero(b))
+                close = np.count_nonzero(a != b) <= module.most_bin_differences(filled, threshold)
+                union, common = len(np.union1d(one, other)), len(np.intersect1d(one, other))
+                if 100 * common >= threshold * union:
+                    assert close
+                elif size >= 300 and not similar:
+                    assert 100 * common < 60 * union and not close
+
+
 def test_components_of_paths_stars_and_rings(spark, rng):
     path = list(range(100, 140))
     rng.shuffle(path)
