@@ -44,6 +44,12 @@ MANIFEST = "path string, records long, bytes long"
 RECORDS = "page_id long, record_type string, refers_to long, url string, payload_bytes long, payload_digest string"
 
 
+def arrow_address(path: str) -> str:
+    """A path as Arrow names it: Spark reaches S3 as `s3a` or `s3n`, Arrow as `s3`."""
+    scheme, separator, rest = path.partition("://")
+    return f"s3{separator}{rest}" if scheme in ("s3a", "s3n") else path
+
+
 def _headers(first: str, fields: dict[str, object]) -> bytes:
     lines = [first, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return "\r\n".join([*lines, "", ""]).encode()
@@ -74,7 +80,7 @@ def _write_archive(folder: str, records: Iterator[bytes]) -> tuple[str, int, int
         first.append(record)
         size += len(record)
     path, count, written = f"{folder}/{uuid.uuid4().hex}.warc.zst", 0, 0
-    store, local_path = fs.FileSystem.from_uri(path)
+    store, local_path = fs.FileSystem.from_uri(arrow_address(path))
     compressor = zstandard.ZstdCompressor(level=3)
     with store.open_output_stream(local_path, compression=None) as out:
         if len(first) >= FEWEST_SAMPLES:
@@ -113,7 +119,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(page, date) for batch in batches for start in range(0, len(batch), 200)
                    for page in batch.slice(start, 200).to_pylist())
-        store, local_path = fs.FileSystem.from_uri(archive_folder)
+        store, local_path = fs.FileSystem.from_uri(arrow_address(archive_folder))
         store.create_dir(local_path, recursive=True)
         while (record := next(records, None)) is not None:
             path, count, size = _write_archive(archive_folder, chain([record], records))
@@ -125,7 +131,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
 def read_archive(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
     """The headers and the block of each record of one archive, read as a stream."""
-    store, local_path = fs.FileSystem.from_uri(path)
+    store, local_path = fs.FileSystem.from_uri(arrow_address(path))
     with store.open_input_file(local_path) as data:
         dictionary = None
         start = data.read(8)

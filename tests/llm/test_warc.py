@@ -7,7 +7,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from croplog.llm import warc
-from croplog.llm.warc import archived_pages, read_archive, read_archives, write_archives
+from croplog.llm.warc import archived_pages, arrow_address, read_archive, read_archives, write_archives
 from tests.helpers import diff, duck_rows, rows
 
 
@@ -53,3 +53,9 @@ def test_archives_that_open_with_long_pages_have_a_dictionary(tmp_path, rng):
     path, count, _ = warc._write_archive(str(tmp_path), iter(records))
     with open(path, "rb") as archive:
         assert count == 25 and int.from_bytes(archive.read(4), "little") == warc.DICTIONARY_FRAME
+
+
+def test_addresses_of_archives():
+    assert arrow_address("s3a://bucket/run/archives") == arrow_address("s3n://bucket/run/archives") == "s3://bucket/run/archives"
+    for same in ("/data/s3a", "file:///data/run", "hdfs://name:8020/run", "s3://bucket/run"):
+        assert arrow_address(same) == same
