@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from croplog.functions.patterns import PATTERN_REGEX_SQL
-from croplog.operators import lookups, reports, seasons
+from croplog.operators import fieldwork, lookups, reports, seasons, successions
 from croplog.operators.asof import weather_at_visits
 from croplog.plans.reports import HARVEST_WINDOW, LOCATION_PATTERN, OBSERVATION_WINDOW, PH_RANGE
 from croplog.sources.dataset import CropTables
@@ -67,6 +67,9 @@ REPORT_VIEWS = {
     "soil_map": lambda t: seasons.soil_of_cells(t.field_location, t.plant, t.tended, t.soil_condition),
     "growing_season_report": lambda t: seasons.growing_seasons(t.harvest, t.plant, t.plant_type, t.tended,
                                                                t.care_action, t.weather),
+    "crop_rotation": lambda t: successions.crop_rotation(t.tended, t.care_action, t.plant, t.plant_type, t.field_location),
+    "care_outcomes": lambda t: successions.care_outcomes(t.tended, t.care_action, t.plant),
+    "yield_totals": lambda t: fieldwork.yield_totals(t.harvest, t.plant, t.field_location),
     "harvests_due": lambda t: reports.harvests_due(t.plant, t.plant_type, t.tended, *HARVEST_WINDOW),
     "harvests_due_with_locations": lambda t: reports.harvests_due_with_locations(
         t.plant, t.plant_type, t.tended, t.field_location, *HARVEST_WINDOW),
