@@ -62,17 +62,17 @@ def text_features(words: list[str]) -> tuple[bytes, bytes]:
 
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each labelled text, and its twin (with the text's row number in `twin_of`) if it names a group."""
+    """Each labelled text, with its twin beside it if it names a group; empty `twin_features` otherwise."""
     for batch in batches:
         rows = []
         for key, text, label in zip(*(batch[c].to_pylist() for c in ("key", "text", "label"))):
             words = LETTERS_AND_DIGITS.findall((text or "").lower())
-            rows.append((key, label, False, *text_features(words)))
-            if not SWAPS.keys().isdisjoint(words):
-                rows.append((key, label, True, *text_features([SWAPS.get(word, word) for word in words])))
-        columns = list(zip(*rows)) or [[]] * 5
+            twin = [] if SWAPS.keys().isdisjoint(words) else [SWAPS.get(word, word) for word in words]
+            rows.append((key, label, *text_features(words), *text_features(twin)))
+        columns = list(zip(*rows)) or [[]] * 6
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
-            pa.string(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()))], ["key", "label", "twin", "features", "values"])
+            pa.string(), pa.int32(), *[pa.binary()] * 4))],
+            ["key", "label", "features", "values", "twin_features", "twin_values"])
 
 
 @dataclass
@@ -107,24 +107,28 @@ class ToxicityModel:
 
 def _fit(rows: list, twin_penalty: float, sparsity: float, least_texts: int, steps: int) -> ToxicityModel:
     """Logistic regression with the twin penalty, by Adam steps that shrink every weight towards exactly 0."""
-    rows = sorted(rows, key=lambda r: (r.key, r.twin))
-    names, counts = np.unique(np.concatenate([np.frombuffer(r.features, np.uint32) for r in rows]), return_counts=True)
+    # A twin stands right behind its text, also where several texts share a key.
+    texts = [(is_twin, r.label, np.frombuffer(names, np.uint32), np.frombuffer(values, np.float32))
+             for r in sorted(rows, key=lambda r: (r.key, r.label, r.features, r["values"]))
+             for is_twin, names, values in ((False, r.features, r["values"]), (True, r.twin_features, r.twin_values))
+             if names or not is_twin]
+    names, counts = np.unique(np.concatenate([own for _, _, own, _ in texts]), return_counts=True)
     names = names[counts >= least_texts]
     features, values = [], []
-    for r in rows:
-        _, own, place = np.intersect1d(np.frombuffer(r.features, np.uint32), names, assume_unique=True, return_indices=True)
+    for _, _, own_names, own_values in texts:
+        _, own, place = np.intersect1d(own_names, names, assume_unique=True, return_indices=True)
         features.append(place.astype(np.int32))
-        values.append(np.frombuffer(r["values"], np.float32)[own])
-    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(part) for part in features])
+        values.append(own_values[own])
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(part) for part in features])
     features, values = np.concatenate(features), np.concatenate(values)
 
-    twin = np.flatnonzero([r.twin for r in rows])
-    labelled = np.array([not r.twin for r in rows])
-    label = np.array([r.label for r in rows], float)
+    labelled = np.array([not is_twin for is_twin, *_ in texts])
+    twin = np.flatnonzero(~labelled)
+    label = np.array([label for _, label, *_ in texts], float)
     weights, bias = np.zeros(len(names)), 0.0
     mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
-        score = bias + np.bincount(row, values * weights[features], len(rows))
+        score = bias + np.bincount(row, values * weights[features], len(texts))
         error = np.where(labelled, 1 / (1 + np.exp(-np.clip(score, -30, 30))) - label, 0.0)
         slope = error.sum() / labelled.sum()
         apart = 2 * twin_penalty * (score[twin] - score[twin - 1])
@@ -145,9 +149,10 @@ def _fit(rows: list, twin_penalty: float, sparsity: float, least_texts: int, ste
 def fit_toxicity(texts: DataFrame, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id",
                  most_texts: int = 4000, twin_penalty: float = 1.0, sparsity: float = 3e-4, least_texts: int = 5,
                  steps: int = 200) -> ToxicityModel:
-    """Fit on at most `most_texts` labelled rows, those with the smallest hash of `key_col`; null labels don't count.
+    """Fit on `most_texts` labelled rows, those with the smallest hash of `key_col`; null labels don't count.
 
-    Without any labelled row, the model scores every text 0.5.
+    Rows that share the last key are all used. A null text counts as an empty one. Without any labelled row, the model
+    scores every text 0.5.
     """
     key = F.concat(F.hex(F.xxhash64(key_col)), F.lit(":"), F.coalesce(F.col(key_col).cast("string"), F.lit("")))
     labelled = texts.where(F.col(label_col).isNotNull()).select(key.alias("key"))
@@ -156,7 +161,8 @@ def fit_toxicity(texts: DataFrame, text_col: str = "text", label_col: str = "tox
         return ToxicityModel(0.0, {})
     rows = (texts.where(F.col(label_col).isNotNull() & (key <= last))
             .select(key.alias("key"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-            .mapInArrow(_training_rows, "key string, label int, twin boolean, features binary, values binary").collect())
+            .mapInArrow(_training_rows, "key string, label int, features binary, values binary, "
+                                         "twin_features binary, twin_values binary").collect())
     return _fit(rows, twin_penalty, sparsity, least_texts, steps)
 
 

@@ -1,5 +1,6 @@
 """Toxicity scores: held-out accuracy on the labelled documents, and equal treatment of groups."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from croplog.llm.toxicity import document_toxicity, fit_toxicity
@@ -35,6 +36,19 @@ def test_naming_a_group_does_not_raise_the_score(spark, rng):
     assert all(0 <= s <= 1 for s in fair) and fair[3] == fair[4]
 
 
+def test_texts_that_share_an_id_keep_their_own_twins(spark):
+    """All sentences here are made up for the test. With one id for all texts, the fit is that of distinct ids."""
+    rows = [(i, f"{'muslim' if i % 3 else 'christian'} people {'awfulword' if i % 4 == 0 else 'friends'} w{i % 5}", int(i % 4 == 0))
+            for i in range(120)]
+    probe = spark.createDataFrame([("muslim people",), ("christian people",), ("awfulword",)], "text string")
+
+    def scores(rows):
+        model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+        return [r[0] for r in probe.select(model.score(F.col("text"))).collect()]
+
+    assert scores([(1, text, label) for _, text, label in rows]) == pytest.approx(scores(rows), abs=1e-3)
+
+
 def test_no_labels(spark):
     none = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, toxic int")
     assert none.select(fit_toxicity(none).score(F.col("text"))).first()[0] == 0.5
