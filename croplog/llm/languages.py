@@ -9,7 +9,8 @@ Training texts have one language each. They are cut into pieces of up to 40 word
 makes the code-switched sequences, with a known language for each word, that the transitions are learned from.
 
 Features of all words are looked up at once over the bytes of many texts, and forward-backward steps through many texts
-side by side, longest first. Whole texts are scored where they lie, without a shuffle.
+side by side, longest first. Whole texts are scored where they lie, without a shuffle. The more languages there are, the
+fewer features get a weight of their own, so the model stays small enough for every task.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from croplog.llm.words import read
 UNDETERMINED = "und"
 BLANK = ord(" ")
 ONLY_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else BLANK for c in range(256))
-BYTES_AT_ONCE = 2_000_000
+# Bytes of text times languages, numbers in one array of scores, and weights of a model.
+TEXT_AT_ONCE = 8_000_000
 SCORES_AT_ONCE = 16_000_000
+MOST_WEIGHTS = 16_000_000
 
 # Trigrams, affixes and words have a table of their own each.
 TRIGRAM_BITS, AFFIX_BITS, WORD_BITS = 16, 16, 17
@@ -38,6 +41,31 @@ BYTE_CODES = _RANDOM.integers(0, 2**63, 256, np.uint64)
 PLACE_CODES = _RANDOM.integers(0, 2**62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def feature_count(languages: int) -> int:
+    """How many features are told apart: all, or half of them as often as `MOST_WEIGHTS` asks."""
+    count = FEATURES
+    while count > 64 and count * languages > MOST_WEIGHTS:
+        count //= 2
+    return count
+
+
+def folded(features: np.ndarray, count: int) -> np.ndarray:
+    """Feature numbers among `count`: neighbours in a table fall together, the tables stay apart."""
+    return features >> ((FEATURES // count).bit_length() - 1)
+
+
+def pieces(text: bytes, size: int) -> Iterator[bytes]:
+    """The text cut at blanks into pieces of about `size` bytes."""
+    begin = 0
+    while len(text) - begin > size:
+        end = text.find(b" ", begin + size)
+        if end < 0:
+            break
+        yield text[begin:end]
+        begin = end
+    yield text[begin:]
+
+
 def letters(text: str | None) -> bytes:
     """Lower-case text with everything but letters blanked."""
     return (text or "").lower().encode().translate(ONLY_LETTERS)
@@ -87,8 +115,8 @@ class Words:
         ends = np.append(self.first, len(self.trigrams))
         for low, high in zip(cuts, np.append(cuts[1:], len(self.first))):
             begin, end = ends[low], ends[high]
-            out[low:high] = (np.add.reduceat(weights[self.trigrams[begin:end]], self.first[low:high] - begin)
-                             + weights[self.single[low:high]].sum(axis=1))
+            trigrams, single = (folded(part, len(weights)) for part in (self.trigrams[begin:end], self.single[low:high]))
+            out[low:high] = np.add.reduceat(weights[trigrams], self.first[low:high] - begin) + weights[single].sum(axis=1)
         return out
 
 
@@ -136,18 +164,30 @@ class LanguageModel:
         chance, _ = forward_backward(found.scores(self.weights), found.per_text, self.transitions)
         return [(w.decode(errors="replace"), self.languages[i]) for w, i in zip(clean.split(), chance.argmax(axis=1))]
 
-    def shares(self, texts: list[bytes]) -> np.ndarray:
-        """Each language's share of the words of each text."""
+    def label_words(self, text: Column) -> Column:
+        """Each word, in lower case, with its language, as an array in the order of the text; empty for a null text."""
+        model = self
+
+        @F.pandas_udf("array<struct<word: string, language: string>>")
+        def labelled(texts: pd.Series) -> pd.Series:
+            return pd.Series([[{"word": word, "language": language} for word, language in model.word_languages(text)]
+                              for text in texts], dtype=object)
+
+        return labelled(text)
+
+    def word_counts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """How many words of each text are in each language, by their probabilities, and how many there are."""
         found = Words.of(texts)
         chance, _ = forward_backward(found.scores(self.weights), found.per_text, self.transitions)
         total = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(chance, axis=0, dtype=float)])
         end = np.cumsum(found.per_text)
-        return (total[end] - total[end - found.per_text]) / np.maximum(1, found.per_text)[:, None]
+        return total[end] - total[end - found.per_text], found.per_text
 
     def predict(self, text: Column) -> Column:
         """(language, score): the language with the largest share of the words, and that share.
 
-        A null text and one without letters are `und`, with a score of 0.
+        A null text and one without letters are `und`, with a score of 0. Texts of megabytes are labelled in pieces, so
+        memory does not grow with their length.
         """
         model = self
 
@@ -155,16 +195,22 @@ class LanguageModel:
         def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             names = np.array([*model.languages, UNDETERMINED], object)
             for batch in batches:
-                texts = [letters(text) for text in batch]
-                sizes = np.array([len(text) for text in texts])
-                best, score = np.full(len(texts), -1), np.zeros(len(texts))
-                order = np.argsort(sizes, kind="stable")
-                part = np.cumsum(sizes[order]) // BYTES_AT_ONCE
-                for chosen in np.split(order, np.flatnonzero(np.diff(part)) + 1) if model.languages and len(texts) else []:
-                    shares = model.shares([texts[i] for i in chosen])
-                    best[chosen] = np.where(shares.any(axis=1), shares.argmax(axis=1), -1)
-                    score[chosen] = np.clip(shares.max(axis=1), 0, 1)
-                yield pd.DataFrame({"language": names[best], "score": score})
+                if not model.languages or not len(batch):
+                    yield pd.DataFrame({"language": [UNDETERMINED] * len(batch), "score": np.zeros(len(batch))})
+                    continue
+                size = TEXT_AT_ONCE // len(model.languages)
+                parts = [(row, piece) for row, text in enumerate(batch) for piece in pieces(letters(text), size)]
+                parts.sort(key=lambda part: len(part[1]))
+                block = np.cumsum([len(piece) for _, piece in parts]) // size
+                counts, total = np.zeros((len(batch), len(model.languages))), np.zeros(len(batch))
+                for chosen in np.split(np.arange(len(parts)), np.flatnonzero(np.diff(block)) + 1):
+                    rows = [parts[i][0] for i in chosen]
+                    in_language, words = model.word_counts([parts[i][1] for i in chosen])
+                    np.add.at(counts, rows, in_language)
+                    np.add.at(total, rows, words)
+                best = np.where(counts.any(axis=1), counts.argmax(axis=1), -1)
+                yield pd.DataFrame({"language": names[best],
+                                    "score": np.clip(counts.max(axis=1) / np.maximum(1, total), 0, 1)})
 
         has_letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
         return F.when(has_letters, predicted(text)).otherwise(
@@ -186,6 +232,39 @@ def _spliced(rows: list, languages: list[str], piece_words: int) -> tuple[list[b
     return texts, np.repeat([language for language, _ in pieces], [len(words) for _, words in pieces])
 
 
+def _fit(texts: list[bytes], label: np.ndarray, languages: list[str], steps: int) -> LanguageModel:
+    """Weights and transitions by gradient steps over all texts, which are taken in parts to bound the memory."""
+    count = len(languages)
+    ends = np.cumsum([len(text.split()) for text in texts])
+    cuts = [0, *(np.flatnonzero(np.diff(ends * count // SCORES_AT_ONCE)) + 1), len(texts)]
+    parts = [(Words.of(texts[a:b]), label[ends[a - 1] if a else 0:ends[b - 1]]) for a, b in zip(cuts, cuts[1:]) if b > a]
+    true_pairs = np.zeros((count, count))
+    for words, own in parts:
+        follows = np.ones(len(own), bool)
+        follows[(np.cumsum(words.per_text) - words.per_text)[words.per_text > 0]] = False
+        at = np.flatnonzero(follows)
+        np.add.at(true_pairs, (own[at - 1], own[at]), 1)
+
+    weights, transitions = np.zeros((feature_count(count), count), np.float32), np.zeros((count, count))
+    squares = np.full(weights.shape, 1e-6, np.float32)
+    for _ in range(steps):
+        gradient, pairs = -0.1 * weights, np.zeros((count, count))
+        for words, own in parts:
+            error, own_pairs = forward_backward(words.scores(weights), words.per_text, transitions)
+            error *= -1
+            error[np.arange(len(own)), own] += 1
+            pairs += own_pairs
+            trigrams, single = folded(words.trigrams, len(weights)), folded(words.single, len(weights)).ravel()
+            of_trigram = np.repeat(np.arange(len(own)), np.diff(np.append(words.first, len(words.trigrams))))
+            for i in range(count):
+                gradient[:, i] += (np.bincount(trigrams, error[of_trigram, i], len(weights))
+                                   + np.bincount(single, np.repeat(error[:, i], 3), len(weights)))
+        squares += gradient**2
+        weights += 0.2 * gradient / np.sqrt(squares)
+        transitions += 2.0 * (true_pairs - pairs) / max(1.0, true_pairs.sum())
+    return LanguageModel(languages, weights, transitions)
+
+
 def fit_languages(texts: DataFrame, text_col: str = "text", language_col: str = "lang", key_col: str = "doc_id",
                   most_texts: int = 1200, piece_words: int = 40, steps: int = 30) -> LanguageModel:
     """Fit on at most `most_texts` rows with a language, or one for each language if there are more languages.
@@ -208,29 +287,7 @@ def fit_languages(texts: DataFrame, text_col: str = "text", language_col: str =
             .select("key", "text", "language").collect())
     rows.sort(key=lambda r: (r.key, r.language))
     languages = sorted({row.language for row in rows})
-    spliced, label = _spliced(rows, languages, piece_words)
-    words = Words.of(spliced)
-    count = len(languages)
-    truth = np.eye(count, dtype=np.float32)[label]
-    follows = np.ones(len(label), bool)
-    follows[(np.cumsum(words.per_text) - words.per_text)[words.per_text > 0]] = False
-    at = np.flatnonzero(follows)
-    true_pairs = np.zeros((count, count))
-    np.add.at(true_pairs, (label[at - 1], label[at]), 1)
-
-    weights, transitions = np.zeros((FEATURES, count), np.float32), np.zeros((count, count))
-    squares = np.full(weights.shape, 1e-6, np.float32)
-    of_trigram = np.repeat(np.arange(len(label)), np.diff(np.append(words.first, len(words.trigrams))))
-    for _ in range(steps):
-        chance, pairs = forward_backward(words.scores(weights), words.per_text, transitions)
-        error = truth - chance
-        gradient = np.stack([np.bincount(words.trigrams, error[of_trigram, i], FEATURES)
-                             + np.bincount(words.single.ravel(), np.repeat(error[:, i], 3), FEATURES)
-                             for i in range(count)], axis=1).astype(np.float32) - 0.1 * weights
-        squares += gradient**2
-        weights += 0.2 * gradient / np.sqrt(squares)
-        transitions += 2.0 * (true_pairs - pairs) / max(1, len(at))
-    return LanguageModel(languages, weights, transitions)
+    return _fit(*_spliced(rows, languages, piece_words), languages, steps)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -52,6 +52,8 @@ def test_mixed_text_and_odd_rows(spark, sf01):
     odd = spark.createDataFrame([(None,), ("",), ("12 - 34",), ("the " * 60_000,)], "text string")
     got = [tuple(r[0]) for r in odd.coalesce(1).select(model.predict(F.col("text"))).collect()]
     assert got[:3] == [("und", 0.0)] * 3 and got[3][0] == "en" and 0 < got[3][1] <= 1
+    labelled = odd.coalesce(1).select(model.label_words(F.col("text"))).collect()
+    assert [len(r[0]) for r in labelled] == [0, 0, 0, 60_000] and labelled[3][0][0] == ("the", "en")
     none = fit_languages(docs.limit(0))
     assert tuple(odd.select(none.predict(F.lit("abc"))).first()[0]) == ("und", 0.0)
 
@@ -71,3 +73,22 @@ def test_scores_in_parts(monkeypatch):
     whole = words.scores(weights)
     monkeypatch.setattr(languages, "SCORES_AT_ONCE", 12)
     assert words.scores(weights) == pytest.approx(whole, abs=1e-5)
+
+
+def test_two_hundred_languages_fit_into_a_hundred_megabytes(spark, rng):
+    """Languages made up for the test: each has twelve words of its own, of which a text uses some."""
+    syllables = [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
+    words = [["".join(rng.choices(syllables, k=3)) for _ in range(12)] for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(words[i % 200], k=8)), f"l{i % 200:03}") for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs.where("doc_id < 1200"), steps=15)
+    assert len(model.languages) == 200 and model.weights.nbytes < 100_000_000
+    found = docs.where("doc_id >= 1200").select((model.predict(F.col("text")).language == F.col("lang")).cast("int").alias("right"))
+    assert found.agg(F.avg("right")).first()[0] > 0.95
+
+
+def test_long_texts_in_pieces():
+    text = b"ab cde  f " * 20 + b"x" * 50
+    cut = list(languages.pieces(text, 16))
+    assert b"".join(cut) == text and sum(len(piece.split()) for piece in cut) == len(text.split())
+    assert max(map(len, cut[:-1])) < 24 and list(languages.pieces(b"", 16)) == [b""]
