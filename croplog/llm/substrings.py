@@ -12,14 +12,17 @@ How the work is spread:
    document id for each hash, and answers each group with one bit for each entry: first in the corpus or not.
 3. The answers go back to the groups, which mark the covered words.
 
-A group and a range hold `words_per_group` words on average, whatever the size of the corpus. Hashes travel sorted, as
-differences in byte planes, which Spark's shuffle compression shrinks to about two thirds. Two different windows share
+A group and a range hold `words_per_group` words on average, whatever the size of the corpus. The more groups there are,
+the fewer hashes each has for a range. Before that makes too many small rows, groups are bundled: each bundle merges the
+hashes of its groups in a wide range, asks the narrow ranges within it, and passes the answers on. Hashes travel sorted,
+as differences in byte planes, which Spark's shuffle compression shrinks to about two thirds. Two different windows share
 a 64-bit hash with a chance of n / 2^64 for n windows in the corpus.
 """
 
 from __future__ import annotations
 
 from itertools import compress
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -63,41 +66,75 @@ def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
 
 
-def _distinct_windows(docs: pa.Table, window: int, ranges: int) -> pa.Table:
-    group = _Group(docs, window)
-    ids = group.ids.fill_null(NO_ID).to_numpy()[group.doc_of_first]
-    range_no, begin = np.unique(_range_of(group.distinct, ranges), return_index=True)
-    end = np.append(begin[1:], len(group.distinct))
+def _by_range(group_no: int, hashes: np.ndarray, ids: np.ndarray, ranges: int) -> pa.Table:
+    """A row for each range that some of the sorted, distinct hashes of a group fall into."""
+    range_no, begin = np.unique(_range_of(hashes, ranges), return_index=True)
+    end = np.append(begin[1:], len(hashes))
     return pa.table({
         "range_no": pa.array(range_no.astype(np.int64)),
-        "group_no": pa.array([docs["group_no"][0].as_py()] * len(begin), pa.int64()),
-        "hashes": pa.array([_planes(np.diff(group.distinct[a:b].view(np.int64), prepend=0))
-                            for a, b in zip(begin, end)], pa.binary()),
+        "group_no": pa.array([group_no] * len(begin), pa.int64()),
+        "hashes": pa.array([_planes(np.diff(hashes[a:b].view(np.int64), prepend=0)) for a, b in zip(begin, end)], pa.binary()),
         "ids": pa.array([_planes(ids[a:b]) for a, b in zip(begin, end)], pa.binary())})
 
 
-def _answers(parts: pa.Table) -> pa.Table:
-    """For each group's part of one range, a bit for each hash: 1 if another group has it in an earlier document."""
-    parts = parts.sort_by("group_no")
-    hashes = [np.cumsum(_from_planes(x.as_py())) for x in parts["hashes"]]
-    sizes = np.array([len(h) for h in hashes])
-    every, ids = np.concatenate(hashes), np.concatenate([_from_planes(x.as_py()) for x in parts["ids"]])
-    order = np.lexsort((ids, every))
-    ordered = every[order]
-    repeat = np.zeros(len(order), bool)
-    repeat[order[1:]] = ordered[1:] == ordered[:-1]
-    bits = [np.packbits(part).tobytes() for part in np.split(repeat, np.cumsum(sizes)[:-1])]
-    return pa.table({"group_no": parts["group_no"], "range_no": parts["range_no"],
-                     "size": pa.array(sizes, pa.int64()), "repeats": pa.array(bits, pa.binary())})
+def _distinct_windows(docs: pa.Table, window: int, ranges: int) -> pa.Table:
+    group = _Group(docs, window)
+    ids = group.ids.fill_null(NO_ID).to_numpy()[group.doc_of_first]
+    return _by_range(docs["group_no"][0].as_py(), group.distinct, ids, ranges)
+
+
+class _Parts:
+    """The parts of several groups in one range: all hashes and ids, and which hashes an earlier id has as well."""
+
+    def __init__(self, rows: pa.Table):
+        self.rows = rows.sort_by("group_no")
+        hashes = [np.cumsum(_from_planes(x.as_py())).view(np.uint64) for x in self.rows["hashes"]]
+        self.sizes = np.array([len(h) for h in hashes])
+        self.hashes = np.concatenate(hashes)
+        self.ids = np.concatenate([_from_planes(x.as_py()) for x in self.rows["ids"]])
+        order = np.lexsort((self.ids, self.hashes))
+        ordered = self.hashes[order]
+        again = np.concatenate([[False], ordered[1:] == ordered[:-1]])
+        self.first = order[~again]
+        self.repeat = np.zeros(len(order), bool)
+        self.repeat[order[again]] = True
+
+    def answers(self) -> pa.Table:
+        """For each group's part, a bit for each hash: 1 if it also stands in an earlier document."""
+        bits = [np.packbits(part).tobytes() for part in np.split(self.repeat, np.cumsum(self.sizes)[:-1])]
+        return pa.table({"group_no": self.rows["group_no"], "range_no": self.rows["range_no"],
+                         "size": pa.array(self.sizes, pa.int64()), "repeats": pa.array(bits, pa.binary())})
+
+
+def _answers(rows: pa.Table) -> pa.Table:
+    return _Parts(rows).answers()
+
+
+def _bundled(rows: pa.Table, ranges: int) -> pa.Table:
+    """The distinct hashes of a bundle, each with its smallest id, for the narrow ranges."""
+    parts = _Parts(rows)
+    return _by_range(rows["bundle"][0].as_py(), parts.hashes[parts.first], parts.ids[parts.first], ranges)
+
+
+def _passed_on(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """The answers for the groups of a bundle, from those that the bundle got."""
+    parts = _Parts(rows)
+    parts.repeat[parts.first] = _bits(answers)
+    return parts.answers()
+
+
+def _bits(answers: pa.Table) -> np.ndarray:
+    """The answers for all hashes, in the order of the hashes."""
+    answers = answers.sort_by("range_no")
+    return np.concatenate([np.empty(0, bool), *(
+        np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=size.as_py()).astype(bool)
+        for bits, size in zip(answers["repeats"], answers["size"]))])
 
 
 def _without_repeats(docs: pa.Table, answers: pa.Table, window: int) -> pa.Table:
     group = _Group(docs, window)
-    answers = answers.sort_by("range_no")
-    later = [np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=size.as_py()).astype(bool)
-             for bits, size in zip(answers["repeats"], answers["size"])]
     repeat = np.ones(len(group.start), bool)
-    repeat[group.first] = np.concatenate([*later, np.empty(0, bool)])
+    repeat[group.first] = _bits(answers)
     total = int(group.n_words.sum())
     change = (np.bincount(group.start[repeat], minlength=total + 1)
               - np.bincount(group.start[repeat] + window, minlength=total + 1))
@@ -119,27 +156,39 @@ def _without_repeats(docs: pa.Table, answers: pa.Table, window: int) -> pa.Table
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20,
-                             words_per_group: int = 2_000_000) -> DataFrame:
+                             words_per_group: int = 2_000_000, words_per_row: int = 250) -> DataFrame:
     """Each document without the passages of `window` words or more that stand earlier in the corpus.
 
     Returns one row for each input row: id, n_words, removed (the intervals of removed words, end exclusive) and
     kept_text (the other words, joined by one blank). A null text counts as empty; documents shorter than the window
     keep all words; of rows with the same id and text, one comes first. Rows without an id come after all others.
+    Groups are bundled once they would have fewer than `words_per_row` hashes for a range.
     """
     docs = id_and_text(docs, id_col, text_col)
     groups = group_count(docs, F.octet_length("text") / 6, words_per_group)
     dealt = docs.withColumn("group_no", F.pmod(F.xxhash64("id"), F.lit(groups)))
 
+    bundled = groups * words_per_row > words_per_group
+    wide = isqrt(groups - 1) + 1
+
     def distinct_windows(table: pa.Table) -> pa.Table:
-        return _distinct_windows(table, window, groups)
+        return _distinct_windows(table, window, wide if bundled else groups)
+
+    def merged(table: pa.Table) -> pa.Table:
+        return _bundled(table, wide * wide)
 
     def without_repeats(table: pa.Table, answers: pa.Table) -> pa.Table:
         return _without_repeats(table, answers, window)
 
-    answers = (dealt.groupBy("group_no")
-               .applyInArrow(distinct_windows, "range_no long, group_no long, hashes binary, ids binary")
-               .groupBy("range_no")
-               .applyInArrow(_answers, "group_no long, range_no long, size long, repeats binary"))
+    part = "range_no long, group_no long, hashes binary, ids binary"
+    answer = "group_no long, range_no long, size long, repeats binary"
+    parts = dealt.groupBy("group_no").applyInArrow(distinct_windows, part)
+    if bundled:
+        parts = parts.withColumn("bundle", F.col("group_no") % wide * wide + F.col("range_no"))
+        asked = parts.groupBy("bundle").applyInArrow(merged, part).groupBy("range_no").applyInArrow(_answers, answer)
+        answers = parts.groupBy("bundle").cogroup(asked.groupBy("group_no")).applyInArrow(_passed_on, answer)
+    else:
+        answers = parts.groupBy("range_no").applyInArrow(_answers, answer)
     return dealt.groupBy("group_no").cogroup(answers.groupBy("group_no")).applyInArrow(
         without_repeats, "id long, n_words long, removed array<struct<begin: long, end: long>>, kept_text string")
 

@@ -37,9 +37,11 @@ def test_matches_a_dictionary_of_windows(spark, rng):
         rows.append((doc_id, rng.choice([" ", "\n", "\t "]).join(parts)))
     rows += [(10_001, None), (10_002, ""), (10_003, "  é \x1f "), (10_004, "ab " * 9_000), (None, rows[0][1])]
     rows += [rows[3], rows[3]]
-    got = result(remove_repeated_passages(make_docs(spark, rows), window=5, words_per_group=500))
-    assert got == by_dictionary(rows, 5)
-    assert any(gone for values in got.values() for gone, _ in values)
+    want = by_dictionary(rows, 5)
+    assert any(gone for values in want.values() for gone, _ in values)
+    for words_per_row in (1, 250):
+        found = remove_repeated_passages(make_docs(spark, rows), window=5, words_per_group=500, words_per_row=words_per_row)
+        assert result(found) == want
 
 
 def test_empty_table(spark):
