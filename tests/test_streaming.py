@@ -1,6 +1,7 @@
 """Streaming jobs: restarts and replays give the batch result, with no row lost or repeated."""
 
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 
 from croplog.operators import changes as change_rules
 from croplog.operators import reports as batch_reports
-from croplog.plans import changes
+from croplog.plans import changes, streams
 from croplog.sources.dataset import read_table
-from croplog.sources.schema import TENDED, WEATHER, WEATHER_EDITS
+from croplog.sources.schema import COMMAND_TABLES, RECORD_TABLES, TENDED, WEATHER, WEATHER_EDITS
 from croplog.streaming import changes as stream_changes
 from croplog.streaming import ingest, reports
 from croplog.streaming.sources import read_stream
 from tests.helpers import rows, same_multiset
 
+JOBS = ["stream_conditions_between"]
+
 
 def spool(source: str, folder: str, parts: int, first: int = 0, last: int | None = None) -> None:
     """Split a table into `parts` files in arrival order and copy files first..last into `folder`, oldest first."""
@@ -116,3 +119,19 @@ def test_command_stream_equals_whole_batch(spark, sf001, scratch):
     assert {r.seq: (r.id, r.status) for r in got.collect()} == whole
     after = rows(changes.run_weather_changes(spark, sf001).read("weather"))
     assert same_multiset(rows(store.read("weather")), after)
+
+
+@pytest.fixture(scope="module")
+def folders(sf001):
+    """The data set with a folder of three files for each table."""
+    root = tempfile.mkdtemp(prefix="croplog-run-")
+    for name in (*RECORD_TABLES, *COMMAND_TABLES):
+        spool(f"{sf001}/{name}.parquet", f"{root}/{name}.parquet", 3)
+    return root
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_table_may_be_a_folder_of_files(spark, sf001, folders, name):
+    job = getattr(streams, name)
+    want = rows(job(spark, sf001))
+    assert want and same_multiset(rows(job(spark, folders)), want)
