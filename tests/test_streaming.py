@@ -17,7 +17,8 @@ from croplog.streaming import ingest, reports
 from croplog.streaming.sources import read_stream
 from tests.helpers import rows, same_multiset
 
-JOBS = ["stream_conditions_between", "stream_harvest_forecast", "stream_hourly_weather", "stream_tendings_ingest"]
+JOBS = ["stream_conditions_between", "stream_harvest_forecast", "stream_hourly_weather", "stream_tendings_ingest",
+        "stream_treated_harvests"]
 
 
 def spool(source: str, folder: str, parts: int, first: int = 0, last: int | None = None) -> None:
