@@ -18,7 +18,8 @@ from croplog.streaming.sources import read_stream
 from tests.helpers import rows, same_multiset
 
 JOBS = ["stream_conditions_between", "stream_harvest_forecast", "stream_hourly_weather", "stream_tendings_ingest",
-        "stream_treated_harvests", "stream_watered_events", "stream_watering_alerts"]
+        "stream_treated_harvests", "stream_watered_events", "stream_watering_alerts", "stream_weather_changes",
+        "stream_weather_ingest"]
 
 
 def spool(source: str, folder: str, parts: int, first: int = 0, last: int | None = None) -> None:
