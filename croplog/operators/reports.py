@@ -7,7 +7,7 @@ takes about a tenth of all visits) under adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from croplog.functions.text import standard_condition
@@ -16,6 +16,14 @@ from croplog.operators.joins import closed_range, timestamp_bound
 CARE_FLAGS = ("planted", "watered", "fertilized", "depested")
 
 
+def visits_by(tended: DataFrame, name: str, period: Column) -> DataFrame:
+    """Every distinct visit with its `period` as column `name`, dealt out by plant and period.
+
+    This one shuffle finds resent visits and serves whatever then orders or groups visits by plant and period. It also
+    spreads a plant with very many visits."""
+    return tended.withColumn(name, period).repartition("plant_id", name).distinct()
+
+
 def active_plants(plant: DataFrame, plant_type: DataFrame) -> DataFrame:
     """Plants with archived 0 whose type exists, with the type's name, breed and description as stored."""
     live = plant.where(F.col("archived") == 0).select("plant_id", "plant_type_id")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplog.functions.text import standard_condition
-from croplog.operators.reports import plant_days
+from croplog.operators.reports import plant_days, visits_by
 
 # How facts add up over time: the aggregate, and how the total of earlier hours joins that of the current one.
 Running = tuple[Callable[[str], Column], Callable[[Column, Column], Column]]
@@ -85,10 +85,11 @@ def condition_spells(tended: DataFrame, plant: DataFrame) -> DataFrame:
     """Each known plant's successive spells of one standard condition, numbered from 1.
 
     Resent visits count once; visits whose note names no standard condition are left out and interrupt nothing. Runs
-    of one condition are found within each hour, then hours that continue the previous one's condition are joined."""
-    noted = (tended.distinct().join(plant.select("plant_id"), "plant_id", "left_semi")
-             .select("plant_id", "tended_id", "recorded_date", standard_condition("plant_condition").alias("condition"),
-                     F.coalesce(F.date_trunc("hour", "recorded_date"), F.lit("0001-01-01").cast("timestamp")).alias("hour"))
+    of one condition are found within each hour, then hours that continue the previous one's condition are joined.
+    Unknown plants drop out with their hours, so visits are never brought together by plant."""
+    hour = F.coalesce(F.date_trunc("hour", "recorded_date"), F.lit("0001-01-01").cast("timestamp"))
+    noted = (visits_by(tended, "hour", hour)
+             .select("plant_id", "tended_id", "recorded_date", standard_condition("plant_condition").alias("condition"), "hour")
              .where(F.col("condition").isNotNull()))
     in_hour = Window.partitionBy("plant_id", "hour").orderBy("recorded_date", "tended_id", "condition")
     changed = F.coalesce(F.col("condition") != F.lag("condition").over(in_hour), F.lit(False))
@@ -102,6 +103,7 @@ def condition_spells(tended: DataFrame, plant: DataFrame) -> DataFrame:
     hours = (runs.groupBy("plant_id", "hour")
              .agg(F.max("run").alias("last_run"), F.min_by("condition", "run").alias("opening"),
                   F.max_by("condition", "run").alias("closing"))
+             .join(plant.select("plant_id"), "plant_id", "left_semi")
              .withColumn("opens_spell", opens_spell.cast("bigint"))
              .select("plant_id", "hour", (F.sum(F.col("opens_spell") + F.col("last_run")).over(by_hour)
                                           - F.col("last_run")).alias("first_spell")))

@@ -1,5 +1,7 @@
 """Plan shape: no Python evaluation anywhere, no whole table funnelled into one task, filters reach the scan."""
 
+import re
+
 import pytest
 
 from croplog.plans import loads, reports
@@ -43,3 +45,17 @@ def test_ranges_reach_the_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(reports.conditions_between(spark, sf001))
     assert "ReadSchema: struct<plant_id:bigint,recorded_date:timestamp_ntz,plant_condition:string>" in plan
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["condition_timeline"])
+def test_visits_are_never_brought_together_by_plant(spark, sf001, large_tables, name):
+    plan = _plan(getattr(reports, name)(spark, sf001))
+    assert not re.search(r"Exchange hashpartitioning\(plant_id#\d+L?, \d+\).*\n.*keys=\[[^]]*tended_id", plan), plan
