@@ -10,14 +10,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplog.functions.text import standard_condition
+from croplog.operators.reports import visits_by
 
 
-def with_previous(rows: DataFrame, by: str, at: str, ties: list[str], columns: list[str]) -> DataFrame:
+def with_previous(rows: DataFrame, by: str, at: str, ties: list[str], columns: list[str],
+                  known: DataFrame | None = None) -> DataFrame:
     """`rows` with `previous`: `columns` of the row before it in the order of `at`, then `ties`, among those with equal
-    `by`; null for the first. `by` and `at` must not be null."""
-    rows = rows.withColumn("_hour", F.date_trunc("hour", at))
+    `by`; null for the first. `by` and `at` must not be null.
+
+    With `known`, only rows whose `by` is in it are returned; this is looked up for each hour, not for each row. Rows that
+    are already dealt out by `by` and `_hour`, the hour of `at`, are not shuffled again."""
+    if "_hour" not in rows.columns:
+        rows = rows.withColumn("_hour", F.date_trunc("hour", at))
     in_hour = Window.partitionBy(by, "_hour").orderBy(at, *ties)
     hours = rows.groupBy(by, "_hour").agg(F.max_by(F.struct(*columns), F.struct(at, *ties)).alias("_last"))
+    if known is not None:
+        hours = hours.join(known.select(by), by, "left_semi")
     earlier = hours.select(by, "_hour", F.lag("_last").over(Window.partitionBy(by).orderBy("_hour")).alias("_earlier"))
     return (rows.withColumn("_before", F.lag(F.struct(*columns)).over(in_hour)).join(earlier, [by, "_hour"])
             .withColumn("previous", F.coalesce("_before", "_earlier")).drop("_hour", "_before", "_earlier"))
@@ -47,16 +55,17 @@ def care_outcomes(tended: DataFrame, care_action: DataFrame, plant: DataFrame) -
     Only visits whose note names a standard condition count, resent ones once. Missing flags and unknown actions count as
     no care. Times are added up as whole microseconds, so the mean doesn't depend on the order of addition."""
     care = ["watered", "fertilized", "depested"]
-    visits = (tended.distinct().join(plant.select("plant_id"), "plant_id", "left_semi")
+    visits = (visits_by(tended, "_hour", F.date_trunc("hour", "recorded_date"))
               .withColumn("condition", standard_condition("plant_condition"))
-              .where("condition is not null and recorded_date is not null")
-              .join(care_action.select("action_id", *care), "action_id", "left")
-              .select("plant_id", "tended_id", "recorded_date", "condition",
-                      *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in care]))
-    pairs = with_previous(visits, "plant_id", "recorded_date", ["tended_id"], ["recorded_date", "condition", *care])
+              .where("plant_id is not null and condition is not null and recorded_date is not null")
+              .select("plant_id", "tended_id", "recorded_date", "condition", "action_id", "_hour"))
+    pairs = with_previous(visits, "plant_id", "recorded_date", ["tended_id"], ["recorded_date", "condition", "action_id"],
+                          known=plant)
     between = F.timestamp_diff("MICROSECOND", F.col("previous.recorded_date"), F.col("recorded_date"))
-    return (pairs.where("previous is not null")
-            .groupBy("previous.condition", *[f"previous.{flag}" for flag in care], F.col("condition").alias("next_condition"))
-            .agg(F.count("*").alias("visits"), F.sum(between.cast("decimal(28,0)")).alias("micros"))
+    changes = pairs.where("previous is not null").select(
+        "previous.condition", "previous.action_id", F.col("condition").alias("next_condition"), between.alias("micros"))
+    return (changes.join(care_action.select("action_id", *care), "action_id", "left")
+            .groupBy("condition", *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in care], "next_condition")
+            .agg(F.count("*").alias("visits"), F.sum(F.col("micros").cast("decimal(28,0)")).alias("micros"))
             .select("condition", *care, "next_condition", "visits",
                     (F.col("micros").cast("double") / F.col("visits") / 86_400_000_000).alias("mean_days")))
