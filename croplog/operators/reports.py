@@ -142,11 +142,14 @@ def harvests_due_with_locations(plant: DataFrame, plant_type: DataFrame, tended:
 
 
 def care_history(tended: DataFrame, care_action: DataFrame, soil_condition: DataFrame, plant: DataFrame) -> DataFrame:
-    """Every distinct visit of a known plant with its action flags and soil reading (null when the link dangles)."""
-    visits = tended.distinct().join(plant.select("plant_id"), "plant_id", "left_semi")
+    """Every distinct visit of a known plant with its action flags and soil reading (null when the link dangles).
+
+    Visits are dealt out by action, which serves both to find resent ones and to join the actions. The samples come last,
+    so their readings aren't shuffled again."""
     actions = care_action.select("action_id", *CARE_FLAGS, "no_action")
     soil = soil_condition.select("soil_cond_id", "ph", "moisture_lvl")
-    return (visits.join(actions, "action_id", "left").join(soil, "soil_cond_id", "left")
+    visits = tended.repartition("action_id").distinct().join(actions, "action_id", "left").drop("action_id")
+    return (visits.join(plant.select("plant_id").distinct(), "plant_id").join(soil, "soil_cond_id", "left")
             .select("tended_id", "plant_id", "recorded_date", "plant_condition", *CARE_FLAGS, "no_action", "ph",
                     "moisture_lvl"))
 

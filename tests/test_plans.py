@@ -59,3 +59,8 @@ def large_tables(spark):
 def test_visits_are_never_brought_together_by_plant(spark, sf001, large_tables, name):
     plan = _plan(getattr(reports, name)(spark, sf001))
     assert not re.search(r"Exchange hashpartitioning\(plant_id#\d+L?, \d+\).*\n.*keys=\[[^]]*tended_id", plan), plan
+
+
+def test_care_history_shuffles_visits_once_for_each_join(spark, sf001, large_tables):
+    plan = _plan(reports.care_history(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 6, plan
