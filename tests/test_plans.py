@@ -55,7 +55,7 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["condition_timeline", "care_outcomes"])
+@pytest.mark.parametrize("name", ["condition_timeline", "care_outcomes", "field_work_sessions"])
 def test_visits_are_never_brought_together_by_plant(spark, sf001, large_tables, name):
     plan = _plan(getattr(reports, name)(spark, sf001))
     assert not re.search(r"Exchange hashpartitioning\(plant_id#\d+L?, \d+\).*\n.*keys=\[[^]]*tended_id", plan), plan
