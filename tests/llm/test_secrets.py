@@ -52,5 +52,5 @@ def test_only_keys_of_one_owner_are_added(spark):
 
 def test_very_many_secrets_in_one_text(spark):
     text = " ".join(f"token = value{i:06d}" for i in range(40_000))
-    (found,) = find_secrets(make_docs(spark, [(1, text)])).collect()
+    (found,) = find_secrets(make_docs(spark, [(1, text)]), repository_col="size", owner_col="kept").collect()
     assert ",".join(f"assign:{s.begin}:{s.end}" for s in found.secrets) == base_spans(text)
