@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from croplog.plans import loads, reports
+from croplog.plans import loads, reports, streams
 
 JOBS = [n for n, f in vars(reports).items() if not n.startswith("_") and callable(f)
         and getattr(f, "__module__", None) == reports.__name__]
@@ -64,3 +64,19 @@ def test_visits_are_never_brought_together_by_plant(spark, sf001, large_tables,
 def test_care_history_shuffles_visits_once_for_each_join(spark, sf001, large_tables):
     plan = _plan(reports.care_history(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 6, plan
+
+
+@pytest.fixture
+def large_partitions(spark):
+    """The session merges partitions up to Spark's default size."""
+    option = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(option)
+    spark.conf.set(option, "64MB")
+    yield lambda: spark.conf.get(option) == "64MB"
+    spark.conf.set(option, before)
+
+
+@pytest.mark.parametrize("job", [reports.frost_in_growing_seasons, streams.stream_treated_harvests])
+def test_tasks_stay_small_in_any_session(spark, sf001, large_partitions, job):
+    job(spark, sf001)
+    assert not large_partitions()
