@@ -76,7 +76,8 @@ def large_partitions(spark):
     spark.conf.set(option, before)
 
 
-@pytest.mark.parametrize("job", [reports.frost_in_growing_seasons, streams.stream_treated_harvests])
+@pytest.mark.parametrize("job", [reports.frost_in_growing_seasons, reports.growing_season_report,
+                                 streams.stream_treated_harvests])
 def test_tasks_stay_small_in_any_session(spark, sf001, large_partitions, job):
     job(spark, sf001)
     assert not large_partitions()
