@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from croplog.plans import loads, reports, streams
+from croplog.plans import changes, loads, reports, streams
 
 JOBS = [n for n, f in vars(reports).items() if not n.startswith("_") and callable(f)
         and getattr(f, "__module__", None) == reports.__name__]
@@ -77,7 +77,7 @@ def large_partitions(spark):
 
 
 @pytest.mark.parametrize("job", [reports.frost_in_growing_seasons, reports.growing_season_report,
-                                 streams.stream_treated_harvests])
+                                 streams.stream_treated_harvests, changes.apply_plant_changes])
 def test_tasks_stay_small_in_any_session(spark, sf001, large_partitions, job):
     job(spark, sf001)
     assert not large_partitions()
