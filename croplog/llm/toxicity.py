@@ -8,8 +8,8 @@ A plain classifier learns to distrust the names of groups that are often insulte
 group gets a twin in which each such term is swapped for the next one of its kind, and differences between the scores of
 twins are penalised. What remains is what is said about people, not whom it mentions.
 
-The model is fitted on a bounded sample of labelled texts, taken in the order of a hash of the id. Scoring runs over all
-texts where they lie, without a shuffle.
+The model is fitted on a bounded sample of labelled texts, taken in the order of a hash of the id. One task fits it, so
+the driver never holds the sample, only the weights. Scoring runs over all texts where they lie, without a shuffle.
 """
 
 from __future__ import annotations
@@ -105,12 +105,12 @@ class ToxicityModel:
         return scores(text)
 
 
-def _fit(rows: list, twin_penalty: float, sparsity: float, least_texts: int, steps: int) -> ToxicityModel:
+def _fit(rows: pa.Table, twin_penalty: float, sparsity: float, least_texts: int, steps: int) -> ToxicityModel:
     """Logistic regression with the twin penalty, by Adam steps that shrink every weight towards exactly 0."""
     # A twin stands right behind its text, also where several texts share a key.
-    texts = [(is_twin, r.label, np.frombuffer(names, np.uint32), np.frombuffer(values, np.float32))
-             for r in sorted(rows, key=lambda r: (r.key, r.label, r.features, r["values"]))
-             for is_twin, names, values in ((False, r.features, r["values"]), (True, r.twin_features, r.twin_values))
+    texts = [(is_twin, label, np.frombuffer(names, np.uint32), np.frombuffer(values, np.float32))
+             for _, label, *own in sorted(zip(*(column.to_pylist() for column in rows.columns)), key=lambda row: row[:4])
+             for is_twin, names, values in ((False, *own[:2]), (True, *own[2:]))
              if names or not is_twin]
     names, counts = np.unique(np.concatenate([own for _, _, own, _ in texts]), return_counts=True)
     names = names[counts >= least_texts]
@@ -146,6 +146,15 @@ def _fit(rows: list, twin_penalty: float, sparsity: float, least_texts: int, ste
     return ToxicityModel(float(bias), dict(zip(names[used].tolist(), weights[used].tolist())))
 
 
+def _fit_in_task(*settings: float):
+    """The model of all training rows, as one row."""
+    def fit(rows: pa.Table) -> pa.Table:
+        model = _fit(rows, *settings)
+        return pa.table({"bias": [model.bias], "features": pa.array([list(model.weights)], pa.list_(pa.int64())),
+                         "weights": pa.array([list(model.weights.values())], pa.list_(pa.float64()))})
+    return fit
+
+
 def fit_toxicity(texts: DataFrame, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id",
                  most_texts: int = 4000, twin_penalty: float = 1.0, sparsity: float = 3e-4, least_texts: int = 5,
                  steps: int = 200) -> ToxicityModel:
@@ -159,11 +168,13 @@ def fit_toxicity(texts: DataFrame, text_col: str = "text", label_col: str = "tox
     last = labelled.orderBy("key").limit(most_texts).agg(F.max("key")).first()[0]
     if last is None:
         return ToxicityModel(0.0, {})
-    rows = (texts.where(F.col(label_col).isNotNull() & (key <= last))
-            .select(key.alias("key"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-            .mapInArrow(_training_rows, "key string, label int, features binary, values binary, "
-                                         "twin_features binary, twin_values binary").collect())
-    return _fit(rows, twin_penalty, sparsity, least_texts, steps)
+    model = (texts.where(F.col(label_col).isNotNull() & (key <= last))
+             .select(key.alias("key"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+             .mapInArrow(_training_rows, "key string, label int, features binary, values binary, "
+                                          "twin_features binary, twin_values binary")
+             .groupBy().applyInArrow(_fit_in_task(twin_penalty, sparsity, least_texts, steps),
+                                     "bias double, features array<long>, weights array<double>").first())
+    return ToxicityModel(model.bias, dict(zip(model.features, model.weights)))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -1,5 +1,7 @@
 """Toxicity scores: held-out accuracy on the labelled documents, and equal treatment of groups."""
 
+import tracemalloc
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,16 @@ def test_texts_that_share_an_id_keep_their_own_twins(spark):
 def test_no_labels(spark):
     none = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, toxic int")
     assert none.select(fit_toxicity(none).score(F.col("text"))).first()[0] == 0.5
+
+
+def test_training_texts_stay_out_of_the_driver(spark):
+    """400 texts of 400 words, made up for the test, have about 5 MB of features."""
+    words = F.transform(F.sequence(F.lit(1), F.lit(400)), lambda i: F.concat(F.lit("w"), F.hash("id", i) % 50_000))
+    texts = spark.range(400).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words, F.col("id") % 2).alias("text"),
+                                    (F.col("id") % 2).alias("toxic"))
+    tracemalloc.start()
+    try:
+        assert fit_toxicity(texts, steps=5).weights
+        assert tracemalloc.get_traced_memory()[1] < 2 * 2**20
+    finally:
+        tracemalloc.stop()
