condition_timeline: order most plants' visits in one shuffle

Symptom: The report shuffled over four times the data it read, since every plant's visits were cut into hours and joined again.
Evidence: 4 million visits (0.10 GB): 464 MB of shuffle written and 792 MB read, 822 CPU seconds a GB; the steps by hour ran twice, the second time for the next visit.
Fix: Only the busiest plants, such as the shared bed, still go by the hour. All other visits are shuffled once by plant, and ordered, grouped and numbered there. Visits are counted in 4,096 groups of plants to tell them apart, so the list that is broadcast has the same small size for any table.
Effect: at 1 GB of input CPU 1413 -> 779 s, shuffle 4.83 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.95 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1208 -> 973 MB; at 6 GB of input CPU 6334 -> 3117 s, shuffle 29.28 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 11.71 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 1208 -> 1279 MB; with hot keys, at 1 GB of input CPU 1414 -> 874 s, shuffle 4.48 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.89 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1275 -> 990 MB.

@@ -7,7 +7,7 @@ takes about a tenth of all visits) under adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplog.functions.text import standard_condition
@@ -24,6 +24,20 @@ def visits_by(tended: DataFrame, name: str, period: Column) -> DataFrame:
     return tended.withColumn(name, period).repartition("plant_id", name).distinct()
 
 
+def split_by_workload(tended: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits of the busiest plants, and those of all others.
+
+    The busiest take too many visits for one task (the shared bed has a tenth of all); any other plant's can be put in order
+    at once. Visits are counted in 4,096 groups of plants, however many plants there are, so the list of busy groups is
+    always small enough to broadcast. A group is busy with more than twice the usual visits. The counts are exact: each
+    visit is in one of the two parts, also when Spark counts anew for each."""
+    group = F.pmod(F.xxhash64("plant_id"), F.lit(4096))
+    usual = F.avg("visits").over(Window.partitionBy(F.col("group") % 64))
+    busy = F.broadcast(tended.groupBy(group.alias("group")).agg(F.count("*").alias("visits"))
+                       .withColumn("usual", usual).where("visits > 2 * usual").select("group"))
+    return tended.join(busy, group == F.col("group"), "left_semi"), tended.join(busy, group == F.col("group"), "left_anti")
+
+
 def active_plants(plant: DataFrame, plant_type: DataFrame) -> DataFrame:
     """Plants with archived 0 whose type exists, with the type's name, breed and description as stored."""
     live = plant.where(F.col("archived") == 0).select("plant_id", "plant_type_id")

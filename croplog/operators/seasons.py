@@ -1,9 +1,9 @@
 """Histories over whole seasons: a plant's life record, its condition over time, the soil of each field cell, and how
 every harvest grew.
 
-The shared bed collects a large share of all visits, so nothing here orders one plant's visits in one task. Histories
-are cut into hours: rows are ordered within a plant's hour, each hour is reduced to one row, and only those hourly rows,
-which the recorded time span bounds, are ordered per plant.
+The shared bed collects a large share of all visits, so nothing here orders the visits of such a plant in one task. Their
+histories are cut into hours: rows are ordered within a plant's hour, each hour is reduced to one row, and only those
+hourly rows, which the recorded time span bounds, are ordered per plant.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplog.functions.text import standard_condition
-from croplog.operators.reports import plant_days, visits_by
+from croplog.operators.reports import plant_days, split_by_workload, visits_by
 
 # How facts add up over time: the aggregate, and how the total of earlier hours joins that of the current one.
 Running = tuple[Callable[[str], Column], Callable[[Column, Column], Column]]
@@ -84,13 +84,37 @@ def growing_seasons(harvest: DataFrame, plant: DataFrame, plant_type: DataFrame,
 def condition_spells(tended: DataFrame, plant: DataFrame) -> DataFrame:
     """Each known plant's successive spells of one standard condition, numbered from 1.
 
-    Resent visits count once; visits whose note names no standard condition are left out and interrupt nothing. Runs
-    of one condition are found within each hour, then hours that continue the previous one's condition are joined.
+    Resent visits count once; visits whose note names no standard condition are left out and interrupt nothing. The
+    busiest plants' visits are ordered by the hour, those of any other plant all at once."""
+    busiest, others = split_by_workload(tended)
+    return _spells_by_hour(busiest, plant).unionByName(_spells_by_plant(others, plant))
+
+
+def _with_condition(visits: DataFrame, *columns: str) -> DataFrame:
+    return (visits.select("plant_id", "tended_id", "recorded_date", standard_condition("plant_condition").alias("condition"), *columns)
+            .where(F.col("condition").isNotNull()))
+
+
+def _spells_by_plant(tended: DataFrame, plant: DataFrame) -> DataFrame:
+    """Spells of plants with few visits each: one shuffle by plant finds resent visits and serves every later step."""
+    noted = _with_condition(tended.repartition("plant_id").distinct())
+    in_order = Window.partitionBy("plant_id").orderBy("recorded_date", "tended_id", "condition")
+    opens_spell = F.coalesce(F.col("condition") != F.lag("condition").over(in_order), F.lit(True))
+    spells = (noted.withColumn("opens_spell", opens_spell.cast("bigint"))
+              .withColumn("spell", F.sum("opens_spell").over(in_order)).groupBy("plant_id", "spell")
+              .agg(F.max("condition").alias("condition"), F.min("recorded_date").alias("first_visit"),
+                   F.max("recorded_date").alias("last_visit"), F.count("*").alias("visits")))
+    next_visit = F.lead("first_visit").over(Window.partitionBy("plant_id").orderBy("spell"))
+    return spells.withColumn("next_visit", next_visit).join(plant.select("plant_id").distinct(), "plant_id")
+
+
+def _spells_by_hour(tended: DataFrame, plant: DataFrame) -> DataFrame:
+    """Spells of plants with very many visits: runs of one condition are found within each hour, then hours that continue
+    the previous one's condition are joined.
+
     Unknown plants drop out with their hours, so visits are never brought together by plant."""
     hour = F.coalesce(F.date_trunc("hour", "recorded_date"), F.lit("0001-01-01").cast("timestamp"))
-    noted = (visits_by(tended, "hour", hour)
-             .select("plant_id", "tended_id", "recorded_date", standard_condition("plant_condition").alias("condition"), "hour")
-             .where(F.col("condition").isNotNull()))
+    noted = _with_condition(visits_by(tended, "hour", hour), "hour")
     in_hour = Window.partitionBy("plant_id", "hour").orderBy("recorded_date", "tended_id", "condition")
     changed = F.coalesce(F.col("condition") != F.lag("condition").over(in_hour), F.lit(False))
     runs = (noted.withColumn("changed", changed.cast("bigint")).withColumn("run", F.sum("changed").over(in_hour))

@@ -61,6 +61,23 @@ def test_visits_are_never_brought_together_by_plant(spark, sf001, large_tables,
     assert not re.search(r"Exchange hashpartitioning\(plant_id#\d+L?, \d+\).*\n.*keys=\[[^]]*tended_id", plan), plan
 
 
+def _shuffles_after(plan: str, step: str) -> int:
+    """How many shuffles the rows of the one `step` of a plan go through on their way to the result."""
+    lines = plan.splitlines()
+    found = next(i for i, line in enumerate(lines) if step in line)
+    depth, shuffles = len(lines[found]), 0
+    for line in reversed(lines[:found + 1]):
+        if (at := re.search(r"\w", line).start()) < depth:
+            depth, shuffles = at, shuffles + ("Exchange hashpartitioning" in line)
+    return shuffles
+
+
+@pytest.mark.parametrize("name, shuffles", [("condition_timeline", 1)])
+def test_visits_of_most_plants_are_seldom_shuffled(spark, sf001, large_tables, name, shuffles):
+    """Only the busiest plants' visits, kept apart by a semi join, take further steps."""
+    assert _shuffles_after(_plan(getattr(reports, name)(spark, sf001)), "LeftAnti") == shuffles
+
+
 def test_care_history_shuffles_visits_once_for_each_join(spark, sf001, large_tables):
     plan = _plan(reports.care_history(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 6, plan
